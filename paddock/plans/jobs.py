@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.operators import calendar, careers, laps, pits, quality
 from paddock.operators import presentation as P
+from paddock.operators import qualifying as qual
 from paddock.operators.ingest import ingest, ingest_all as _ingest_all, load_time, read_processed
 from paddock.plans import pipeline
 from paddock.sources.raw import RawArchive
+from paddock.sources.schemas import DATASETS
 from paddock.sources.sinks import new_run_folder, write_table
 
 DATA_SOURCE = "archive"
@@ -158,3 +161,216 @@ def season_points_reconciliation(spark: SparkSession, raw_root: str) -> DataFram
         *(spark.read.parquet(paths[name]) for name in pipeline.PRESENTATION_TABLES)
     )
     return P.assert_consistent(check)
+
+
+# ---------------------------------------------------------------- careers and seasons
+
+
+def driver_career_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.driver_career_summary(a.results, a.races)
+
+
+def constructor_season_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.constructor_season_summary(a.results, a.races, a.constructors)
+
+
+def win_streaks(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.win_streaks(a.results, a.races)
+
+
+def teammate_head_to_head(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.teammate_head_to_head(a.results, a.races)
+
+
+def teammate_qualifying_battle(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.teammate_qualifying_battle(a.qualifying, a.races)
+
+
+def driver_team_history(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.driver_team_history(a.results, a.races)
+
+
+def positions_gained(spark: SparkSession, raw_root: str) -> DataFrame:
+    return careers.positions_gained(_archive(spark, raw_root).results)
+
+
+def circuit_specialists(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.circuit_specialists(a.results, a.races, a.circuits)
+
+
+def fastest_lap_speed_records(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.fastest_lap_speed_records(a.results, a.races, a.circuits)
+
+
+def winning_margins(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.winning_margins(a.results, a.races)
+
+
+def grid_penalties(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.grid_penalties(a.results, a.qualifying)
+
+
+def race_winners(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.race_winners(a.results, a.races, a.drivers, a.constructors)
+
+
+def driver_age_at_first_win(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.driver_age_at_first_win(a.results, a.races, a.drivers)
+
+
+def championship_progression(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.championship_progression(a.results, a.races)
+
+
+def season_rank_movement(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.season_rank_movement(a.results, a.races)
+
+
+def driver_points_by_decade(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.driver_points_by_decade(a.results, a.races)
+
+
+# ---------------------------------------------------------------- laps and pit stops
+
+
+def fastest_lap_per_race(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.fastest_lap_per_race(_archive(spark, raw_root).lap_times)
+
+
+def driver_race_pace(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.driver_race_pace(_archive(spark, raw_root).lap_times)
+
+
+def lead_changes(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.lead_changes(_archive(spark, raw_root).lap_times)
+
+
+def overtakes_per_race(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.overtakes_per_race(_archive(spark, raw_root).lap_times)
+
+
+def gap_to_leader(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.gap_to_leader(_archive(spark, raw_root).lap_times)
+
+
+def stints(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return laps.stints(a.lap_times, a.pit_stops)
+
+
+def tyre_degradation(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return laps.tyre_degradation(a.lap_times, a.pit_stops)
+
+
+def neutralized_laps(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.neutralized_laps(_archive(spark, raw_root).lap_times)
+
+
+def lap_gaps(spark: SparkSession, raw_root: str) -> DataFrame:
+    return laps.lap_gaps(_archive(spark, raw_root).lap_times)
+
+
+def dedupe_lap_times(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Store the deduplicated lap table, replacing any previous copy, and read it back."""
+    path = f"{new_run_folder(spark, 'dedupe-laps')}/processed/lap_times_unique"
+    write_table(laps.dedupe_lap_times(_archive(spark, raw_root).lap_times), path)
+    return spark.read.parquet(path)
+
+
+def pit_stop_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    return pits.pit_stop_summary(_archive(spark, raw_root).pit_stops)
+
+
+def pit_crew_performance(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return pits.pit_crew_performance(a.pit_stops, a.results, a.races)
+
+
+# ---------------------------------------------------------------- qualifying
+
+
+def qualifying_best_times(spark: SparkSession, raw_root: str) -> DataFrame:
+    return qual.qualifying_best_times(_archive(spark, raw_root).qualifying)
+
+
+def qualifying_gap_to_pole(spark: SparkSession, raw_root: str) -> DataFrame:
+    return qual.qualifying_gap_to_pole(_archive(spark, raw_root).qualifying)
+
+
+def pole_to_win_conversion(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return qual.pole_to_win_conversion(a.qualifying, a.results, a.races)
+
+
+# ---------------------------------------------------------------- calendar and venues
+
+
+def race_venues(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return calendar.race_venues(a.races, a.circuits)
+
+
+def race_calendar(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return calendar.race_calendar(a.races, a.circuits)
+
+
+def circuit_usage(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return calendar.circuit_usage(a.circuits, a.races)
+
+
+def circuit_lap_records(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return calendar.circuit_lap_records(a.lap_times, a.races)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def raw_null_report(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return quality.raw_null_report({name: a.table(name) for name in DATASETS})
+
+
+def quarantine_results(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Write the clean and the quarantined results tables; return the quarantined rows."""
+    a = _archive(spark, raw_root)
+    run = new_run_folder(spark, "quarantine")
+    classified_path = f"{run}/classified"
+    # One pass classifies every row; both tables are then cut from the stored classification.
+    write_table(quality.classify_results(a.results, a.races, a.drivers, a.constructors), classified_path)
+    classified = spark.read.parquet(classified_path)
+    write_table(quality.clean(classified), f"{run}/processed/results_clean")
+    write_table(quality.quarantined(classified), f"{run}/processed/results_quarantine")
+    return spark.read.parquet(f"{run}/processed/results_quarantine")
+
+
+def duplicate_dimension_keys(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return quality.duplicate_dimension_keys({name: a.table(name) for name in quality.DIMENSION_KEYS})
+
+
+def namesake_drivers(spark: SparkSession, raw_root: str) -> DataFrame:
+    return quality.namesake_drivers(_archive(spark, raw_root).drivers)
+
+
+def lap_count_mismatch(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return quality.lap_count_mismatch(a.results, a.lap_times)
