@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import calendar, careers, laps, pits, quality
+from paddock.operators import calendar, careers, laps, pits, quality, sketches
 from paddock.operators import presentation as P
 from paddock.operators import qualifying as qual
 from paddock.operators.ingest import ingest, ingest_all as _ingest_all, load_time, read_processed
-from paddock.plans import pipeline
+from paddock.plans import pipeline, seasons
 from paddock.sources.raw import RawArchive
+from paddock.sources.keyed import read_keyed_table
 from paddock.sources.schemas import DATASETS
+from paddock.streaming import live
 from paddock.sources.sinks import new_run_folder, write_table
 
 DATA_SOURCE = "archive"
@@ -374,3 +376,76 @@ def namesake_drivers(spark: SparkSession, raw_root: str) -> DataFrame:
 def lap_count_mismatch(spark: SparkSession, raw_root: str) -> DataFrame:
     a = _archive(spark, raw_root)
     return quality.lap_count_mismatch(a.results, a.lap_times)
+
+
+# ---------------------------------------------------------------- season-partitioned storage
+
+RELOAD_FIRST_SEASON, RELOAD_LAST_SEASON = 2020, 2026
+
+
+def race_results_by_season(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Store race_results partitioned by season and read it back."""
+    path = f"{new_run_folder(spark, 'by-season')}/presentation/race_results_by_season"
+    seasons.store_by_season(pipeline.race_results_from_raw(_archive(spark, raw_root)), path)
+    return seasons.read_by_season(spark, path)
+
+
+def reload_seasons(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Store race_results by season, then rebuild only seasons 2020 to 2026 in place."""
+    run = new_run_folder(spark, "reload")
+    path = f"{run}/presentation/race_results_by_season"
+    fresh = pipeline.race_results_from_raw(_archive(spark, raw_root))
+    seasons.store_by_season(fresh, path)
+    seasons.reload_seasons(
+        spark, fresh, path, f"{run}/staging/race_results_by_season",
+        RELOAD_FIRST_SEASON, RELOAD_LAST_SEASON,
+    )
+    return seasons.read_by_season(spark, path)
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return sketches.approx_distinct_drivers_per_season(a.results, a.races)
+
+
+def approx_lap_time_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return sketches.approx_lap_time_quantiles(a.lap_times, a.races)
+
+
+# ---------------------------------------------------------------- live timing (streaming)
+
+
+def _live_upsert(spark: SparkSession, label: str, updates, keys: list[str], one_row_per_key=True):
+    run = new_run_folder(spark, label)
+    live.upsert_sink(
+        updates, f"{run}/sink", f"{run}/checkpoint", keys, one_row_per_key=one_row_per_key
+    ).awaitTermination()
+    return read_keyed_table(spark, f"{run}/sink")
+
+
+def live_positions_stream(spark: SparkSession, raw_root: str) -> DataFrame:
+    laps_in = live.lap_stream(spark, live.table_files(raw_root, "lap_times"))
+    return _live_upsert(spark, "live-positions", live.latest_positions(laps_in), ["race_id", "driver_id"])
+
+
+def live_fastest_lap_stream(spark: SparkSession, raw_root: str) -> DataFrame:
+    laps_in = live.lap_stream(spark, live.table_files(raw_root, "lap_times"))
+    return _live_upsert(
+        spark, "live-fastest", live.fastest_laps(laps_in), ["race_id"], one_row_per_key=False
+    )
+
+
+def live_pit_counts_stream(spark: SparkSession, raw_root: str) -> DataFrame:
+    stops_in = live.pit_stream(spark, live.table_files(raw_root, "pit_stops"))
+    return _live_upsert(spark, "live-pits", live.pit_counts(stops_in), ["race_id", "driver_id"])
+
+
+def stream_lap_dedupe(spark: SparkSession, raw_root: str) -> DataFrame:
+    run = new_run_folder(spark, "lap-feed")
+    laps_in = live.lap_stream(spark, live.table_files(raw_root, "lap_times"))
+    live.append_sink(live.unique_laps(laps_in), f"{run}/sink", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema(live.unique_laps(laps_in).schema).parquet(f"{run}/sink")

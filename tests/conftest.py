@@ -14,14 +14,22 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # Python workers import the library too (pandas functions); they inherit this path.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p
+    )
     scratch = tempfile.mkdtemp(prefix="run-")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("paddock-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
