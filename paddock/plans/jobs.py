@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import calendar, careers, laps, pits, quality, sketches
+from paddock.operators import calendar, careers, laps, models, pits, quality, ratings, sketches
 from paddock.operators import presentation as P
 from paddock.operators import qualifying as qual
 from paddock.operators.ingest import ingest, ingest_all as _ingest_all, load_time, read_processed
@@ -449,3 +449,38 @@ def stream_lap_dedupe(spark: SparkSession, raw_root: str) -> DataFrame:
     laps_in = live.lap_stream(spark, live.table_files(raw_root, "lap_times"))
     live.append_sink(live.unique_laps(laps_in), f"{run}/sink", f"{run}/checkpoint").awaitTermination()
     return spark.read.schema(live.unique_laps(laps_in).schema).parquet(f"{run}/sink")
+
+
+# ---------------------------------------------------------------- ratings and models
+
+
+def teammate_components(spark: SparkSession, raw_root: str) -> DataFrame:
+    return ratings.teammate_components(_archive(spark, raw_root).results)
+
+
+def head_to_head_pagerank(spark: SparkSession, raw_root: str) -> DataFrame:
+    return ratings.head_to_head_pagerank(_archive(spark, raw_root).results)
+
+
+def driver_elo_ratings(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return ratings.driver_elo_ratings(a.results, a.races)
+
+
+def win_probability_from_grid(spark: SparkSession, raw_root: str) -> DataFrame:
+    return models.win_probability_from_grid(_archive(spark, raw_root).results)
+
+
+def driver_car_effects(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return models.driver_car_effects(a.lap_times, a.results, a.races)
+
+
+def finish_position_model(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return models.finish_position_model(a.results, a.qualifying, a.races)
+
+
+def lap_time_forecast(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return models.lap_time_forecast(a.lap_times, a.pit_stops)
