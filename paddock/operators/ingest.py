@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import full_name, start_timestamp
 from paddock.sources.raw import RawSource, read_raw
 from paddock.sources.schemas import DATASETS
-from paddock.sources.sinks import write_table
+from paddock.sources.sinks import write_counted
 
 AUDIT_COLUMNS = ("data_source", "ingestion_date")
 
@@ -190,15 +190,15 @@ def ingest(
     data_source: str,
     at: dt.datetime | None = None,
     layout: dict[str, RawSource] | None = None,
-) -> str:
+) -> tuple[str, int]:
     """Read one raw dataset, clean and stamp it, and overwrite its processed table.
 
-    Returns the path written.
+    Returns the path written and the number of rows written, observed during the write
+    itself rather than by scanning the table again.
     """
     out = f"{processed_root.rstrip('/')}/{name}"
     df = processed(read_raw(spark, raw_root, name, layout), name, data_source, at or load_time())
-    write_table(df, out, PARTITION_COLUMNS.get(name))
-    return out
+    return out, write_counted(df, out, PARTITION_COLUMNS.get(name))
 
 
 def read_processed(spark: SparkSession, processed_root: str, name: str) -> DataFrame:
@@ -223,11 +223,11 @@ def ingest_all(
 
     Each table is overwritten on its own, so a run that stops part way leaves mixed
     generations; running again from the start replaces all eight. Returns one row per table
-    with the number of rows written, counted on the stored table.
+    with the number of rows written.
     """
     at = at or load_time()
     counts = []
     for name in DATASETS:
-        path = ingest(spark, name, raw_root, processed_root, data_source, at, layout)
-        counts.append((name, spark.read.parquet(path).count()))
+        _, rows = ingest(spark, name, raw_root, processed_root, data_source, at, layout)
+        counts.append((name, rows))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -87,7 +87,7 @@ def refresh_all(spark: SparkSession, raw_root: str) -> DataFrame:
 def race_results(spark: SparkSession, raw_root: str) -> DataFrame:
     presentation_root = f"{new_run_folder(spark, 'race-results')}/presentation"
     df = pipeline.race_results_from_raw(_archive(spark, raw_root))
-    return spark.read.parquet(pipeline.write_race_results(df, presentation_root))
+    return spark.read.parquet(pipeline.write_race_results(df, presentation_root)[0])
 
 
 def _stored_standings(spark: SparkSession, raw_root: str, name: str, build) -> DataFrame:
@@ -160,7 +160,7 @@ def season_points_reconciliation(spark: SparkSession, raw_root: str) -> DataFram
         spark, pipeline.race_results_from_raw(_archive(spark, raw_root)), root
     )
     check = P.season_points_reconciliation(
-        *(spark.read.parquet(paths[name]) for name in pipeline.PRESENTATION_TABLES)
+        *(spark.read.parquet(paths[name][0]) for name in pipeline.PRESENTATION_TABLES)
     )
     return P.assert_consistent(check)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.operators import presentation as P
 from paddock.operators.ingest import CLEANERS, ingest_all, load_time, read_processed
 from paddock.sources.raw import RawArchive, RawSource
-from paddock.sources.sinks import write_table
+from paddock.sources.sinks import write_counted
 
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings")
 
@@ -48,28 +48,31 @@ def race_results_from_processed(spark: SparkSession, processed_root: str) -> Dat
     )
 
 
-def write_race_results(df: DataFrame, presentation_root: str) -> str:
+def write_race_results(df: DataFrame, presentation_root: str) -> tuple[str, int]:
+    """Store race_results in its defined order; returns the path and the rows written."""
     path = f"{presentation_root.rstrip('/')}/race_results"
-    write_table(P.stored_order(df), path)
-    return path
+    return path, write_counted(P.stored_order(df), path)
 
 
-def build_presentation(spark: SparkSession, race_results_df: DataFrame, presentation_root: str) -> dict[str, str]:
+def build_presentation(
+    spark: SparkSession, race_results_df: DataFrame, presentation_root: str
+) -> dict[str, tuple[str, int]]:
     """Write race_results, then both standings computed from the stored copy.
 
     The standings read the written race_results rather than recomputing the joins, which cuts
-    the lineage at a durable table and shares the join work between the two.
+    the lineage at a durable table and shares the join work between the two. Returns the path
+    and the rows written of each table.
     """
     root = presentation_root.rstrip("/")
-    paths = {"race_results": write_race_results(race_results_df, root)}
-    stored = spark.read.parquet(paths["race_results"])
+    written = {"race_results": write_race_results(race_results_df, root)}
+    stored = spark.read.parquet(written["race_results"][0])
     for name, build in (
         ("driver_standings", P.driver_standings),
         ("constructor_standings", P.constructor_standings),
     ):
-        paths[name] = f"{root}/{name}"
-        write_table(build(stored), paths[name])
-    return paths
+        path = f"{root}/{name}"
+        written[name] = (path, write_counted(build(stored), path))
+    return written
 
 
 def refresh_all(
@@ -89,8 +92,8 @@ def refresh_all(
     at = at or load_time()
     processed_counts = ingest_all(spark, raw_root, processed_root, data_source, at, layout)
     rows = [("processed", r.table_name, r.row_count) for r in processed_counts.collect()]
-    paths = build_presentation(
+    written = build_presentation(
         spark, race_results_from_processed(spark, processed_root), presentation_root
     )
-    rows += [("presentation", name, spark.read.parquet(paths[name]).count()) for name in PRESENTATION_TABLES]
+    rows += [("presentation", name, written[name][1]) for name in PRESENTATION_TABLES]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")

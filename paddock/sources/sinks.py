@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
@@ -21,6 +22,16 @@ def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None =
     writer.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> int:
+    """``write_table`` that also returns the number of rows written.
+
+    The count is an observed metric of the write job itself, so the table is not scanned again.
+    """
+    written = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
+    write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return int(written.get["rows"])
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
     """Overwrite only the partitions that ``df`` has rows for; all others stay as stored."""
     cols = [partition_by] if isinstance(partition_by, str) else partition_by
