@@ -600,3 +600,42 @@ SELECT driverId AS driver_id,
        sum(points) AS total_points
 FROM ({_ENTRIES}) WHERE race_year IS NOT NULL GROUP BY driverId
 """
+
+
+# ---------------------------------------------------------------- reliability
+
+# Outcome codes of results.statusId: 1 finished on the lead lap, 11 to 14 finished one to four
+# laps down, 2 disqualified; every other code is a retirement.
+FINISHED_STATUSES = (1, 11, 12, 13, 14)
+DISQUALIFIED_STATUS = 2
+
+
+def constructor_reliability(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per team id and season: entries, finishes, retirements, disqualifications, retirement rate.
+
+    Finishes include cars classified laps down; the rate is retirements over entries.
+    """
+    e = entries(results, races, need_driver=False)
+    finished = F.col("statusId").isin(*FINISHED_STATUSES)
+    disqualified = F.col("statusId") == DISQUALIFIED_STATUS
+    return (
+        e.groupBy(F.col("constructorId").alias("constructor_id"), "race_year")
+        .agg(
+            F.count(F.lit(1)).alias("entries"),
+            flag_count(finished).alias("finished"),
+            flag_count(~finished & ~disqualified).alias("retired"),
+            flag_count(disqualified).alias("disqualified"),
+        )
+        .withColumn("retirement_rate", F.col("retired") / F.col("entries"))
+    )
+
+
+CONSTRUCTOR_RELIABILITY_SQL = """
+SELECT re.constructorId AS constructor_id, ra.year AS race_year, count(*) AS entries,
+       count(*) FILTER (WHERE re.statusId IN (1, 11, 12, 13, 14)) AS finished,
+       count(*) FILTER (WHERE re.statusId NOT IN (1, 11, 12, 13, 14, 2)) AS retired,
+       count(*) FILTER (WHERE re.statusId = 2) AS disqualified,
+       count(*) FILTER (WHERE re.statusId NOT IN (1, 11, 12, 13, 14, 2)) / count(*) AS retirement_rate
+FROM (SELECT DISTINCT * FROM results) re JOIN races ra ON re.raceId = ra.raceId
+GROUP BY ALL
+"""
