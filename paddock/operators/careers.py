@@ -14,6 +14,7 @@ from paddock.operators.common import (
     entries,
     flag_count,
     rows_at_extreme,
+    sequence_numbers,
     teammate_battles,
     unique_qualifying,
     unique_results,
@@ -71,16 +72,17 @@ def win_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
 
     A driver's races are ordered by date, then race id; a race is a win when any of the
     driver's entries in it is classified first. Runs are found as islands: among the winning
-    races, race number minus win number is constant along a run.
+    races, race number minus win number is constant along a run. Both numberings are built per
+    driver and year (see ``sequence_numbers``), so a long career is spread over many tasks.
     """
-    per_race = entries(results, races, need_date=True).groupBy(
-        "driverId", "raceId", "race_date"
-    ).agg(F.max(F.coalesce(F.col("finish") == 1, F.lit(False))).alias("won"))
-    career = Window.partitionBy("driverId").orderBy("race_date", "raceId")
-    numbered = per_race.withColumn("race_no", F.row_number().over(career))
-    wins = numbered.where("won").withColumn(
-        "win_no", F.row_number().over(Window.partitionBy("driverId").orderBy("race_no"))
+    per_race = (
+        entries(results, races, need_date=True)
+        .groupBy("driverId", "raceId", "race_date")
+        .agg(F.max(F.coalesce(F.col("finish") == 1, F.lit(False))).alias("won"))
+        .withColumn("year", F.year("race_date"))
     )
+    numbered = sequence_numbers(per_race, ["driverId"], ["race_date", "raceId"], "year", "race_no")
+    wins = sequence_numbers(numbered.where("won"), ["driverId"], ["race_no"], "year", "win_no")
     runs = wins.groupBy("driverId", (F.col("race_no") - F.col("win_no")).alias("island")).agg(
         F.count(F.lit(1)).alias("length"),
         F.min("race_no").alias("start_no"),
@@ -113,15 +115,14 @@ def driver_team_history(results: DataFrame, races: DataFrame) -> DataFrame:
 
     Entries are ordered by date, race id and team id (result id breaks the remaining ties so
     both numberings agree); entry number minus the entry number within the team is constant
-    along a spell. A return to an earlier team starts a new spell.
+    along a spell. A return to an earlier team starts a new spell. Numbering is per driver and
+    year, so a long career is spread over many tasks.
     """
-    e = entries(results, races, need_date=True)
+    e = entries(results, races, need_date=True).withColumn("year", F.year("race_date"))
     order = ["race_date", "raceId", "constructorId", "resultId"]
-    spells = e.withColumn(
-        "entry_no", F.row_number().over(Window.partitionBy("driverId").orderBy(*order))
-    ).withColumn(
-        "team_no",
-        F.row_number().over(Window.partitionBy("driverId", "constructorId").orderBy(*order)),
+    spells = sequence_numbers(
+        sequence_numbers(e, ["driverId"], order, "year", "entry_no"),
+        ["driverId", "constructorId"], order, "year", "team_no",
     )
     runs = spells.groupBy(
         "driverId", "constructorId", (F.col("entry_no") - F.col("team_no")).alias("island")

@@ -13,7 +13,7 @@ driver's laps (one driver holds about a tenth of them) can gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import whole_number
@@ -114,3 +114,27 @@ def teammate_battles(df: DataFrame, place: str) -> DataFrame:
         flag_count(F.col("place_a") < F.col("place_b")).alias("a_ahead"),
         flag_count(F.col("place_b") < F.col("place_a")).alias("b_ahead"),
     )
+
+
+def sequence_numbers(
+    df: DataFrame, key: list[str], order: list[str], chunk: str, name: str
+) -> DataFrame:
+    """Number the rows of each ``key`` group 1, 2, ... in ``order``, without one task per group.
+
+    ``chunk`` must not decrease along ``order`` (for example the year of a date ordered by
+    date). Rows are numbered within (key, chunk) by a window, and each chunk's offset is the
+    number of the group's rows in earlier chunks, from a window over one row per chunk. A
+    heavy group is thus spread over as many tasks as it has chunks.
+    """
+    local = F.row_number().over(Window.partitionBy(*key, chunk).orderBy(*order))
+    sizes = df.groupBy(*key, chunk).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *key, chunk, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
+    )
+    return (
+        df.withColumn("_local", local)
+        .join(offsets, [*key, chunk], "inner")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_local", "_offset")
+    )
