@@ -2,7 +2,9 @@
 
 These are iterative. Each iteration is a DataFrame job over one row per entry (or per driver),
 and the evolving state is cut from its lineage with a reliable ``checkpoint()`` into the
-shared checkpoint folder, so a lost executor recomputes at most one iteration.
+shared checkpoint folder, so a lost executor recomputes at most one iteration. The measures
+that decide convergence are observed on the checkpointing job itself, so an iteration costs
+one job.
 
 No transform here lists the pairs of drivers in a race or team: team-mate links go through the
 car (race, team) as a hub, and "finished ahead" weights are summed per race with ordered
@@ -11,18 +13,31 @@ window frames.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.common import entries, unique_results
 from paddock.sources.sinks import shared_root
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+class _Steps:
+    """Checkpoints each iteration's state into the shared checkpoint folder."""
+
+    def __init__(self, spark, label: str) -> None:
+        shared_root(spark)
+        self.label = label
+
+    def cut(self, df: DataFrame, *measures) -> tuple[DataFrame, tuple]:
+        """Checkpoint ``df``; return it and the ``measures`` (aggregates) observed meanwhile."""
+        seen = Observation(f"{self.label}_{uuid.uuid4().hex[:8]}")
+        named = [m.alias(f"m{i}") for i, m in enumerate(measures)] or [F.count(F.lit(1)).alias("m0")]
+        stored = df.observe(seen, *named).checkpoint(eager=True)
+        values = seen.get
+        return stored, tuple(values[f"m{i}"] for i in range(len(measures)))
 
 
 # ---------------------------------------------------------------- team-mate components
@@ -41,8 +56,9 @@ def teammate_components(results: DataFrame, max_iterations: int = 200) -> DataFr
         .select("driverId", "raceId", "constructorId")
         .distinct()
     )
-    labels = seats.select("driverId").distinct().withColumn("label", F.col("driverId"))
-    labels = _checkpointed(labels)
+    steps = _Steps(results.sparkSession, "components")
+    seats, _ = steps.cut(seats)
+    labels, _ = steps.cut(seats.select("driverId").distinct().withColumn("label", F.col("driverId")))
     for _ in range(max_iterations):
         car_label = seats.join(labels, "driverId").groupBy("raceId", "constructorId").agg(
             F.min("label").alias("car_label")
@@ -55,10 +71,9 @@ def teammate_components(results: DataFrame, max_iterations: int = 200) -> DataFr
             F.least("label", F.coalesce("pulled", "label")).alias("label"),
             (F.coalesce(F.col("pulled"), F.col("label")) < F.col("label")).alias("changed"),
         )
-        moved = _checkpointed(moved)
-        changed = moved.agg(F.count_if("changed")).first()[0]
+        moved, (changed,) = steps.cut(moved, F.count_if("changed"))
         labels = moved.select("driverId", "label")
-        if changed == 0:
+        if not changed:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
@@ -96,19 +111,24 @@ def head_to_head_pagerank(
         .agg(F.min("positionOrder").alias("ord"))
     )
     ahead = F.rank().over(Window.partitionBy("raceId").orderBy("ord")) - 1
-    seats = _checkpointed(order.withColumn("n_ahead", ahead).repartition("raceId"))
+    steps = _Steps(results.sparkSession, "pagerank")
+    seats, _ = steps.cut(order.withColumn("n_ahead", ahead))
+    # Clustered by race once; every step's per-race window and join reuse it.
+    seats = seats.repartition("raceId").persist()
     out_weight = seats.groupBy("driverId").agg(F.sum("n_ahead").alias("w"))
-    drivers = _checkpointed(
-        order.select("driverId").distinct().join(out_weight, "driverId", "left")
-        .select("driverId", F.coalesce("w", F.lit(0)).cast("double").alias("w"))
+    drivers, (n,) = steps.cut(
+        seats.select("driverId").distinct().join(out_weight, "driverId", "left")
+        .select("driverId", F.coalesce("w", F.lit(0)).cast("double").alias("w")),
+        F.count(F.lit(1)),
     )
-    n = drivers.count()
-    if n == 0:
+    if not n:
         return drivers.select(
             F.col("driverId").alias("driver_id"), F.lit(None).cast("double").alias("score")
         )
-    scores = _checkpointed(drivers.withColumn("score", F.lit(1.0 / n)))
-    dangling = scores.where(F.col("w") == 0).agg(F.sum("score")).first()[0] or 0.0
+    scores, (dangling,) = steps.cut(
+        drivers.withColumn("score", F.lit(1.0 / n)),
+        F.sum(F.when(F.col("w") == 0, F.lit(1.0 / n)).otherwise(0.0)),
+    )
     behind = Window.partitionBy("raceId").orderBy(F.col("ord").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -135,13 +155,13 @@ def head_to_head_pagerank(
             F.col("score").alias("previous"),
         )
         # Each step reads the previous scores twice, so its plan would double every step:
-        # the lineage is cut at every step. One action then yields both the convergence
-        # measure and the next dangling mass.
-        updated = _checkpointed(updated)
-        change, dangling = updated.agg(
+        # the lineage is cut at every step, and the same write yields the convergence measure
+        # and the next dangling mass.
+        updated, (change, dangling) = steps.cut(
+            updated,
             F.sum(F.abs(F.col("score") - F.col("previous"))),
             F.sum(F.when(F.col("w") == 0, F.col("score")).otherwise(0.0)),
-        ).first()
+        )
         scores = updated.select("driverId", "w", "score")
         if change < tolerance:
             break
@@ -205,8 +225,9 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
             F.year("race_date").alias("chunk"),
         )
     )
-    seats = _checkpointed(seats)
     spark = seats.sparkSession
+    steps = _Steps(spark, "elo")
+    seats, _ = steps.cut(seats)
     ratings = spark.createDataFrame([], RATING_SCHEMA)
     chunks = [r.chunk for r in seats.select("chunk").distinct().orderBy("chunk").collect()]
     for chunk in chunks:
@@ -221,7 +242,7 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
             "chunk",
         )
         updated = year.groupBy("chunk").applyInPandas(_elo_chunk, RATING_SCHEMA)
-        ratings = _checkpointed(
+        ratings, _ = steps.cut(
             ratings.join(updated.select("driver_id"), "driver_id", "left_anti").unionByName(updated)
         )
     return ratings
