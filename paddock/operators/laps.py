@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from paddock.operators.common import flag_count, laps_by_race, unique_pit_stops
 
-LAP_COLUMNS = {"raceId": "race_id", "driverId": "driver_id"}
-
-
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
     """The fastest lap of each race with its driver and lap number; ties are all kept."""
     laps = laps_by_race(lap_times)
@@ -34,11 +31,14 @@ def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
 
 
 def driver_race_pace(lap_times: DataFrame) -> DataFrame:
-    """Per race and driver: laps, best, mean, exact median and sample deviation of lap times."""
+    """Per race and driver: laps, best, mean, exact median and sample deviation of lap times.
+
+    Rows are unique per race, driver and lap here, so counting laps counts distinct laps.
+    """
     return laps_by_race(lap_times).groupBy(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")
     ).agg(
-        F.countDistinct("lap").alias("laps"),
+        F.count("lap").alias("laps"),
         F.min("milliseconds").alias("best_ms"),
         F.avg("milliseconds").alias("mean_ms"),
         F.median("milliseconds").alias("median_ms"),
