@@ -96,7 +96,7 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 RACE_VENUES_SQL = """
 SELECT r.raceId AS race_id, r.year AS race_year, r.name AS race_name, r.date AS race_date,

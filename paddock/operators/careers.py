@@ -381,7 +381,7 @@ def driver_points_by_decade(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _WHOLE_POSITION = sql_whole_number("position")
 

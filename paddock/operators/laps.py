@@ -244,7 +244,7 @@ def dedupe_lap_times(lap_times: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 _LAPS = "(SELECT DISTINCT * FROM lap_times)"
 

@@ -45,7 +45,7 @@ def pit_crew_performance(pit_stops: DataFrame, results: DataFrame, races: DataFr
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 PIT_STOP_SUMMARY_SQL = """
 SELECT raceId AS race_id, driverId AS driver_id, count(DISTINCT stop) AS stops,

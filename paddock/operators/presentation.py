@@ -182,6 +182,36 @@ def dominance(
     )
 
 
+# The era report as Spark SQL text over a view of race_results, for SQL users.
+DOMINANCE_SPARK_SQL = """
+SELECT {key}, count(*) AS total_races, sum(points) AS total_points, avg(points) AS average_points
+FROM {view}
+WHERE race_year BETWEEN {first} AND {last}
+GROUP BY {key}
+HAVING count(*) >= {min_entries}
+ORDER BY average_points DESC NULLS LAST
+"""
+
+
+def dominance_sql(
+    spark,
+    view: str,
+    key: str,
+    first_year: int,
+    last_year: int,
+    min_entries: int = 50,
+) -> DataFrame:
+    """``dominance`` run as Spark SQL over a registered view of race_results."""
+    if key not in ("driver_name", "team"):
+        raise ValueError(f"unknown report key {key!r}")
+    return spark.sql(
+        DOMINANCE_SPARK_SQL.format(
+            key=key, view=view, first=int(first_year), last=int(last_year),
+            min_entries=int(min_entries),
+        )
+    )
+
+
 def dominance_by_decade(race_results_df: DataFrame, min_entries: int = 50) -> DataFrame:
     """Dominant drivers per decade: entries, total and mean points for names with enough entries."""
     decades = race_results_df.where(F.col("race_year").isNotNull()).withColumn(
@@ -272,7 +302,7 @@ def assert_consistent(reconciliation: DataFrame) -> DataFrame:
     return reconciliation
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 # Statements of what the queries above return, over the raw tables registered as views under
 # their own names. The tests run them in DuckDB and compare with the Spark results.
 

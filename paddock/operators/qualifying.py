@@ -74,7 +74,7 @@ def pole_to_win_conversion(qualifying: DataFrame, results: DataFrame, races: Dat
     ).withColumn("conversion", F.col("pole_wins") / F.col("poles"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 
 def _sql_ms(c: str) -> str:

@@ -193,7 +193,7 @@ def lap_count_mismatch(results: DataFrame, lap_times: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 QUARANTINE_RESULTS_SQL = """
 WITH f AS (

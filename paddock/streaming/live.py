@@ -200,7 +200,7 @@ def append_sink(
     return writer.start()
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 # Once the whole feed is processed, each live table equals a batch query over the raw table.
 
 LIVE_POSITIONS_SQL = """

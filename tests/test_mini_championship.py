@@ -117,3 +117,15 @@ def test_wins_need_a_whole_number_one(spark):
     df = spark.createDataFrame([(2020, "T", p, 1.0) for p in positions],
                                "race_year int, team string, position string, points double")
     assert P.constructor_standings(df).first().wins == 3
+
+
+def test_era_report_in_sql_matches_the_dataframe_version(spark, race_results, scratch_dir):
+    from paddock.sources.catalog import register_views, stored_table
+
+    path = f"{scratch_dir}/race_results_sql"
+    race_results.write.mode("overwrite").parquet(path)
+    register_views({"race_results_view": stored_table(spark, path)})
+    for report, (key, first, last) in P.ERAS.items():
+        via_sql = P.dominance_sql(spark, "race_results_view", key, first, last, min_entries=2)
+        via_df = P.dominance(race_results, key, first, last, min_entries=2)
+        assert sorted(map(tuple, via_sql.collect()), key=repr) == sorted(map(tuple, via_df.collect()), key=repr)
