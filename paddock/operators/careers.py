@@ -13,6 +13,7 @@ from paddock.functions.columns import decimal_value, digits_value, full_name, is
 from paddock.operators.common import (
     entries,
     flag_count,
+    rank_by_levels,
     rows_at_extreme,
     sequence_numbers,
     teammate_battles,
@@ -341,13 +342,8 @@ def season_rank_movement(results: DataFrame, races: DataFrame) -> DataFrame:
         F.coalesce(F.sum("points"), F.lit(0.0)).alias("season_points"),
         flag_count(F.col("finish") == 1).alias("season_wins"),
     )
-    ranked = per_season.withColumn(
-        "season_rank",
-        F.rank().over(
-            Window.partitionBy("race_year").orderBy(
-                F.col("season_points").desc(), F.col("season_wins").desc()
-            )
-        ),
+    ranked = rank_by_levels(
+        per_season, ["race_year"], [("season_points", True), ("season_wins", True)], "season_rank"
     )
     career = Window.partitionBy("driverId").orderBy("race_year")
     moved = ranked.withColumn("previous_year", F.lag("race_year").over(career)).withColumn(

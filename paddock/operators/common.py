@@ -138,3 +138,29 @@ def sequence_numbers(
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_local", "_offset")
     )
+
+
+def rank_by_levels(
+    df: DataFrame, partition: list[str], order: list[tuple[str, bool]], name: str
+) -> DataFrame:
+    """``rank()`` over ``partition`` ordered by ``order`` ((column, descending) pairs, NULLs
+    last when descending and first when ascending, as Spark sorts by default), computed on the
+    distinct ordering values instead of on every row.
+
+    Ties share a rank and the next rank skips (1, 2, 2, 4). The distinct levels (partition and
+    ordering values) are counted; a level's rank is one plus the rows in strictly earlier
+    levels, from a window over the levels only; ranks are joined back NULL-safely. A partition
+    with many rows but few distinct values (a season of standings: many drivers, few point
+    totals) therefore never lands in one task whole.
+    """
+    columns = [c for c, _ in order]
+    sort = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in order]
+    levels = df.groupBy(*partition, *columns).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*partition).orderBy(*sort).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranked = levels.withColumn(
+        name, (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1).cast("int")
+    ).drop("_rows")
+    on = [df[c].eqNullSafe(ranked[c]) for c in [*partition, *columns]]
+    return df.join(ranked, on, "inner").select(df["*"], ranked[name])

@@ -10,10 +10,11 @@ Grouping is by name, not id, throughout: that is the table's meaning, so namesak
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import whole_number
+from paddock.operators.common import rank_by_levels
 
 RACE_RESULTS_COLUMNS = (
     "race_year",
@@ -113,16 +114,14 @@ def standings(race_results_df: DataFrame, by: list[str]) -> DataFrame:
     ``total_points`` skips NULL and is NULL when all are NULL; ``rank`` orders by points
     descending with NULL last, then wins descending; full ties share a rank and the next rank
     skips (1, 2, 2, 4). Aggregation is partial-then-final, so a heavy group is combined
-    map-side before the shuffle; the window then runs on one small row per group.
+    map-side before the shuffle; the rank is then computed over the season's distinct
+    (points, wins) levels rather than over all of its rows (see ``rank_by_levels``).
     """
     totals = race_results_df.groupBy("race_year", *by).agg(
         F.sum("points").alias("total_points"),
         wins_count("position").alias("wins"),
     )
-    season = Window.partitionBy("race_year").orderBy(
-        F.col("total_points").desc_nulls_last(), F.col("wins").desc()
-    )
-    return totals.withColumn("rank", F.rank().over(season))
+    return rank_by_levels(totals, ["race_year"], [("total_points", True), ("wins", True)], "rank")
 
 
 DRIVER_KEYS = ["driver_name", "driver_nationality", "team"]
