@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from paddock.sources.sinks import replace_partitions, write_table
 
@@ -32,12 +32,10 @@ def create_keyed_table(df: DataFrame, path: str, key: str | list[str], buckets:
     write_table(with_bucket(df, key, buckets), path, BUCKET)
 
 
-def keyed_table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+def create_empty_keyed_table(spark: SparkSession, schema: StructType, path: str) -> None:
+    """Start an empty keyed table at ``path`` for rows of ``schema`` (replacing any copy)."""
+    empty = spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0))
+    write_table(empty, path, BUCKET)
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +65,7 @@ def upsert(
     staged_merge = f"{staging_root.rstrip('/')}/merged"
     write_table(with_bucket(batch, keys, buckets), staged_batch)
     fresh = spark.read.parquet(staged_batch)
-    current = spark.read.parquet(path)
+    current = spark.read.schema(fresh.schema).parquet(path)
     touched = current.join(fresh.select(BUCKET).distinct(), BUCKET, "left_semi")
     kept = touched.join(fresh.select(*keys).distinct(), keys, "left_anti")
     write_table(kept.unionByName(fresh.select(*current.columns)), staged_merge, BUCKET)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from paddock.sources.keyed import create_keyed_table, keyed_table_exists, upsert
+from paddock.sources.keyed import create_empty_keyed_table, upsert
 from paddock.sources.schemas import LAP_TIMES, PIT_STOPS
 
 
@@ -158,18 +158,19 @@ def upsert_sink(
     buckets: int = 16,
     one_row_per_key: bool = True,
     available_now: bool = True,
+    new_sink: bool = True,
 ) -> StreamingQuery:
     """Start a query upserting each micro-batch of ``updates`` into a keyed table by ``keys``.
 
-    Staging folders live under the checkpoint folder, one per batch id, so a replayed batch
-    writes to its own fresh folder again.
+    ``new_sink`` starts an empty sink table first (a first run); a restart from the same
+    checkpoint passes ``False`` and keeps the sink. Staging folders live under the checkpoint
+    folder, one per batch id, so a replayed batch writes to its own fresh folder again.
     """
+    if new_sink:
+        create_empty_keyed_table(updates.sparkSession, updates.schema, sink_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if not keyed_table_exists(spark, sink_path):
-            create_keyed_table(batch, sink_path, keys, buckets)
-            return
         upsert(
             spark, batch, sink_path, keys, buckets,
             f"{checkpoint.rstrip('/')}/staging/{batch_id}-{uuid.uuid4().hex[:8]}",

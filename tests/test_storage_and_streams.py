@@ -165,25 +165,27 @@ def test_streams_survive_a_restart_and_match_the_batch_answer(spark, sf_small, w
     os.makedirs(feed)
     sink, checkpoint = f"{run}/sink", f"{run}/checkpoint"
 
-    def run_once():
+    def run_once(first: bool):
         reader = live.pit_stream if which == "pits" else live.lap_stream
         source = reader(spark, feed, files_per_batch=1)
         if which == "dedupe":
             live.append_sink(live.unique_laps(source), sink, checkpoint).awaitTermination()
         elif which == "positions":
-            live.upsert_sink(live.latest_positions(source), sink, checkpoint, ["race_id", "driver_id"], buckets=4).awaitTermination()
+            live.upsert_sink(live.latest_positions(source), sink, checkpoint, ["race_id", "driver_id"],
+                             buckets=4, new_sink=first).awaitTermination()
         elif which == "fastest":
             live.upsert_sink(live.fastest_laps(source), sink, checkpoint, ["race_id"], buckets=4,
-                             one_row_per_key=False).awaitTermination()
+                             one_row_per_key=False, new_sink=first).awaitTermination()
         else:
-            live.upsert_sink(live.pit_counts(source), sink, checkpoint, ["race_id", "driver_id"], buckets=4).awaitTermination()
+            live.upsert_sink(live.pit_counts(source), sink, checkpoint, ["race_id", "driver_id"],
+                             buckets=4, new_sink=first).awaitTermination()
 
     for path in staged[:2]:
         os.link(path, f"{feed}/{os.path.basename(path)}")
-    run_once()
+    run_once(first=True)
     for path in staged[2:]:
         os.link(path, f"{feed}/{os.path.basename(path)}")
-    run_once()
+    run_once(first=False)
 
     if which == "dedupe":
         got = spark.read.parquet(sink)
