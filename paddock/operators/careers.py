@@ -636,3 +636,31 @@ SELECT re.constructorId AS constructor_id, ra.year AS race_year, count(*) AS ent
 FROM (SELECT DISTINCT * FROM results) re JOIN races ra ON re.raceId = ra.raceId
 GROUP BY ALL
 """
+
+
+def driver_consistency(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per driver id and season: how steady the finishes were.
+
+    ``classified`` counts entries with a classified place; ``mean_finish``, ``stddev_finish``
+    (sample), ``best_finish`` and ``worst_finish`` are over those places; ``finish_rate`` is
+    classified over entries. A low deviation with a high rate marks a steady driver.
+    """
+    e = entries(results, races)
+    return e.groupBy(F.col("driverId").alias("driver_id"), "race_year").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count("finish").alias("classified"),
+        F.avg("finish").alias("mean_finish"),
+        F.stddev_samp("finish").alias("stddev_finish"),
+        F.min("finish").alias("best_finish"),
+        F.max("finish").alias("worst_finish"),
+        (F.count("finish") / F.count(F.lit(1))).alias("finish_rate"),
+    )
+
+
+DRIVER_CONSISTENCY_SQL = f"""
+SELECT driverId AS driver_id, race_year, count(*) AS entries, count(finish) AS classified,
+       avg(finish) AS mean_finish, stddev_samp(finish) AS stddev_finish,
+       min(finish) AS best_finish, max(finish) AS worst_finish,
+       count(finish) / count(*) AS finish_rate
+FROM ({_ENTRIES}) GROUP BY ALL
+"""

@@ -121,3 +121,50 @@ SELECT year AS race_year, count(*) AS poles, count(*) FILTER (WHERE converted) A
        count(*) FILTER (WHERE converted) / count(*) AS conversion
 FROM pr GROUP BY year
 """
+
+
+def qualifying_to_race_pace(
+    qualifying: DataFrame, lap_times: DataFrame, races: DataFrame
+) -> DataFrame:
+    """Per race and driver: best qualifying time against best and median race lap.
+
+    ``race_to_qualifying`` is the best race lap over the best qualifying time (above 1 means
+    slower in the race, as usual with fuel and tyres). Only drivers with both a timed
+    qualifying entry and recorded laps in a known race appear.
+    """
+    from paddock.operators.common import laps_by_race
+
+    quali = (
+        qualifying_best_times(qualifying)
+        .where(F.col("best_ms").isNotNull())
+        .groupBy("race_id", "driver_id")
+        .agg(F.min("best_ms").alias("qualifying_ms"))
+    )
+    pace = laps_by_race(lap_times).groupBy(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")
+    ).agg(
+        F.min("milliseconds").alias("best_lap_ms"),
+        F.median("milliseconds").alias("median_lap_ms"),
+    )
+    season = races.select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"))
+    return (
+        quali.join(pace, ["race_id", "driver_id"], "inner")
+        .join(season, "race_id", "inner")
+        .select(
+            "race_id", "race_year", "driver_id", "qualifying_ms", "best_lap_ms", "median_lap_ms",
+            (F.col("best_lap_ms") / F.col("qualifying_ms")).alias("race_to_qualifying"),
+        )
+    )
+
+
+QUALIFYING_TO_RACE_PACE_SQL = f"""
+WITH q AS (SELECT race_id, driver_id, min(best_ms) AS qualifying_ms
+           FROM ({QUALIFYING_BEST_TIMES_SQL}) WHERE best_ms IS NOT NULL GROUP BY ALL),
+p AS (SELECT raceId AS race_id, driverId AS driver_id, min(milliseconds) AS best_lap_ms,
+             CAST(median(milliseconds) AS DOUBLE) AS median_lap_ms
+      FROM (SELECT DISTINCT * FROM lap_times) GROUP BY ALL)
+SELECT q.race_id, ra.year AS race_year, q.driver_id, q.qualifying_ms, p.best_lap_ms,
+       p.median_lap_ms, p.best_lap_ms / q.qualifying_ms AS race_to_qualifying
+FROM q JOIN p ON q.race_id = p.race_id AND q.driver_id = p.driver_id
+JOIN races ra ON q.race_id = ra.raceId
+"""

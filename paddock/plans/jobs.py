@@ -489,3 +489,13 @@ def lap_time_forecast(spark: SparkSession, raw_root: str) -> DataFrame:
 def constructor_reliability(spark: SparkSession, raw_root: str) -> DataFrame:
     a = _archive(spark, raw_root)
     return careers.constructor_reliability(a.results, a.races)
+
+
+def driver_consistency(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.driver_consistency(a.results, a.races)
+
+
+def qualifying_to_race_pace(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return qual.qualifying_to_race_pace(a.qualifying, a.lap_times, a.races)
