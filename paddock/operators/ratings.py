@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.common import entries, unique_results
 from paddock.sources.sinks import shared_root
+from paddock.tuning import partitions_for, shuffle_partitions
 
 
 class _Steps:
@@ -56,8 +57,14 @@ def teammate_components(results: DataFrame, max_iterations: int = 200) -> DataFr
         .select("driverId", "raceId", "constructorId")
         .distinct()
     )
-    steps = _Steps(results.sparkSession, "components")
-    seats, _ = steps.cut(seats)
+    spark = results.sparkSession
+    steps = _Steps(spark, "components")
+    seats, (rows,) = steps.cut(seats, F.count(F.lit(1)))
+    with shuffle_partitions(spark, partitions_for(rows)):
+        return _propagate_labels(steps, seats, max_iterations)
+
+
+def _propagate_labels(steps: "_Steps", seats: DataFrame, max_iterations: int) -> DataFrame:
     labels, _ = steps.cut(seats.select("driverId").distinct().withColumn("label", F.col("driverId")))
     for _ in range(max_iterations):
         car_label = seats.join(labels, "driverId").groupBy("raceId", "constructorId").agg(
@@ -76,11 +83,14 @@ def teammate_components(results: DataFrame, max_iterations: int = 200) -> DataFr
         if not changed:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("driverId").alias("driver_id"),
-        F.col("label").alias("component_id"),
-        "component_size",
+    done, _ = steps.cut(
+        labels.join(sizes, "label").select(
+            F.col("driverId").alias("driver_id"),
+            F.col("label").alias("component_id"),
+            "component_size",
+        )
     )
+    return done
 
 
 # ---------------------------------------------------------------- head-to-head PageRank
@@ -111,8 +121,16 @@ def head_to_head_pagerank(
         .agg(F.min("positionOrder").alias("ord"))
     )
     ahead = F.rank().over(Window.partitionBy("raceId").orderBy("ord")) - 1
-    steps = _Steps(results.sparkSession, "pagerank")
-    seats, _ = steps.cut(order.withColumn("n_ahead", ahead))
+    spark = results.sparkSession
+    steps = _Steps(spark, "pagerank")
+    seats, (rows,) = steps.cut(order.withColumn("n_ahead", ahead), F.count(F.lit(1)))
+    with shuffle_partitions(spark, partitions_for(rows)):
+        return _power_iteration(steps, seats, damping, tolerance, max_iterations)
+
+
+def _power_iteration(
+    steps: "_Steps", seats: DataFrame, damping: float, tolerance: float, max_iterations: int
+) -> DataFrame:
     # Clustered by race once; every step's per-race window and join reuse it.
     seats = seats.repartition("raceId").persist()
     out_weight = seats.groupBy("driverId").agg(F.sum("n_ahead").alias("w"))
@@ -165,6 +183,7 @@ def head_to_head_pagerank(
         scores = updated.select("driverId", "w", "score")
         if change < tolerance:
             break
+    seats.unpersist()
     return scores.select(F.col("driverId").alias("driver_id"), "score")
 
 
@@ -227,7 +246,13 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
     )
     spark = seats.sparkSession
     steps = _Steps(spark, "elo")
-    seats, _ = steps.cut(seats)
+    seats, (rows,) = steps.cut(seats, F.count(F.lit(1)))
+    with shuffle_partitions(spark, partitions_for(rows)):
+        return _apply_elo(steps, seats)
+
+
+def _apply_elo(steps: "_Steps", seats: DataFrame) -> DataFrame:
+    spark = seats.sparkSession
     ratings = spark.createDataFrame([], RATING_SCHEMA)
     chunks = [r.chunk for r in seats.select("chunk").distinct().orderBy("chunk").collect()]
     for chunk in chunks:

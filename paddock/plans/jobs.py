@@ -419,35 +419,46 @@ def approx_lap_time_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
 # ---------------------------------------------------------------- live timing (streaming)
 
 
-def _live_upsert(spark: SparkSession, label: str, updates, keys: list[str], one_row_per_key=True):
+def _live_upsert(spark, label: str, updates, keys: list[str], source: DataFrame, one_row_per_key=True):
     run = new_run_folder(spark, label)
     live.upsert_sink(
-        updates, f"{run}/sink", f"{run}/checkpoint", keys, one_row_per_key=one_row_per_key
+        updates, f"{run}/sink", f"{run}/checkpoint", keys, one_row_per_key=one_row_per_key,
+        state_partitions=live.state_partitions_for(source),
     ).awaitTermination()
     return read_keyed_table(spark, f"{run}/sink")
 
 
 def live_positions_stream(spark: SparkSession, raw_root: str) -> DataFrame:
     laps_in = live.lap_stream(spark, live.table_files(raw_root, "lap_times"))
-    return _live_upsert(spark, "live-positions", live.latest_positions(laps_in), ["race_id", "driver_id"])
+    return _live_upsert(
+        spark, "live-positions", live.latest_positions(laps_in), ["race_id", "driver_id"],
+        _archive(spark, raw_root).lap_times,
+    )
 
 
 def live_fastest_lap_stream(spark: SparkSession, raw_root: str) -> DataFrame:
     laps_in = live.lap_stream(spark, live.table_files(raw_root, "lap_times"))
     return _live_upsert(
-        spark, "live-fastest", live.fastest_laps(laps_in), ["race_id"], one_row_per_key=False
+        spark, "live-fastest", live.fastest_laps(laps_in), ["race_id"],
+        _archive(spark, raw_root).lap_times, one_row_per_key=False,
     )
 
 
 def live_pit_counts_stream(spark: SparkSession, raw_root: str) -> DataFrame:
     stops_in = live.pit_stream(spark, live.table_files(raw_root, "pit_stops"))
-    return _live_upsert(spark, "live-pits", live.pit_counts(stops_in), ["race_id", "driver_id"])
+    return _live_upsert(
+        spark, "live-pits", live.pit_counts(stops_in), ["race_id", "driver_id"],
+        _archive(spark, raw_root).pit_stops,
+    )
 
 
 def stream_lap_dedupe(spark: SparkSession, raw_root: str) -> DataFrame:
     run = new_run_folder(spark, "lap-feed")
     laps_in = live.lap_stream(spark, live.table_files(raw_root, "lap_times"))
-    live.append_sink(live.unique_laps(laps_in), f"{run}/sink", f"{run}/checkpoint").awaitTermination()
+    live.append_sink(
+        live.unique_laps(laps_in), f"{run}/sink", f"{run}/checkpoint",
+        state_partitions=live.state_partitions_for(_archive(spark, raw_root).lap_times),
+    ).awaitTermination()
     return spark.read.schema(live.unique_laps(laps_in).schema).parquet(f"{run}/sink")
 
 

@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock.sources.keyed import create_empty_keyed_table, upsert
 from paddock.sources.schemas import LAP_TIMES, PIT_STOPS
+from paddock.tuning import partitions_for, shuffle_partitions
 
 
 def table_files(root: str, name: str) -> str:
@@ -36,6 +37,11 @@ def table_files(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
+def state_partitions_for(source_table: DataFrame) -> int:
+    """State partitions sized to a replayed table's rows (one per million rows)."""
+    return partitions_for(source_table.count(), 1_000_000)
+
+
 def lap_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw lap rows read as a stream from Parquet files at ``source`` (a folder or a glob)."""
     reader = spark.readStream.schema(LAP_TIMES)
@@ -159,12 +165,15 @@ def upsert_sink(
     one_row_per_key: bool = True,
     available_now: bool = True,
     new_sink: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query upserting each micro-batch of ``updates`` into a keyed table by ``keys``.
 
     ``new_sink`` starts an empty sink table first (a first run); a restart from the same
     checkpoint passes ``False`` and keeps the sink. Staging folders live under the checkpoint
     folder, one per batch id, so a replayed batch writes to its own fresh folder again.
+    ``state_partitions`` fixes the number of state-store partitions of a new query (it is kept
+    in the checkpoint); by default the session's shuffle partition count applies.
     """
     if new_sink:
         create_empty_keyed_table(updates.sparkSession, updates.schema, sink_path)
@@ -183,11 +192,22 @@ def upsert_sink(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(updates.sparkSession, writer, state_partitions)
+
+
+def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    if state_partitions is None:
+        return writer.start()
+    with shuffle_partitions(spark, state_partitions):
+        return writer.start()
 
 
 def append_sink(
-    rows: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True
+    rows: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query appending ``rows`` to a Parquet table; the file sink commits each batch
     exactly once through its log, so a restart never writes a batch twice."""
@@ -198,7 +218,7 @@ def append_sink(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(rows.sparkSession, writer, state_partitions)
 
 
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)
