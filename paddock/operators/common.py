@@ -159,8 +159,10 @@ def rank_by_levels(
     earlier = Window.partitionBy(*partition).orderBy(*sort).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ranked = levels.withColumn(
-        name, (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1).cast("int")
-    ).drop("_rows")
-    on = [df[c].eqNullSafe(ranked[c]) for c in [*partition, *columns]]
-    return df.join(ranked, on, "inner").select(df["*"], ranked[name])
+    keys = [*partition, *columns]
+    ranked = levels.select(
+        *[F.col(c).alias(f"_level_{i}") for i, c in enumerate(keys)],
+        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1).cast("int").alias(name),
+    )
+    on = [F.col(c).eqNullSafe(F.col(f"_level_{i}")) for i, c in enumerate(keys)]
+    return df.join(ranked, on, "inner").select(*df.columns, name)

@@ -273,19 +273,22 @@ def season_points_reconciliation(
     """
 
     def per_season(df: DataFrame, column: str, alias: str) -> DataFrame:
-        return df.groupBy("race_year").agg(F.coalesce(F.sum(column), F.lit(0.0)).alias(alias))
+        return df.groupBy(F.col("race_year").alias(f"{alias}_year")).agg(
+            F.coalesce(F.sum(column), F.lit(0.0)).alias(alias)
+        )
 
     seasons = per_season(race_results_df, "points", "results_points")
     drivers = per_season(driver_standings_df, "total_points", "driver_points")
     teams = per_season(constructor_standings_df, "total_points", "constructor_points")
-    joined = seasons.join(drivers, seasons.race_year.eqNullSafe(drivers.race_year), "left").join(
-        teams, seasons.race_year.eqNullSafe(teams.race_year), "left"
+    year = F.col("results_points_year")
+    joined = seasons.join(drivers, year.eqNullSafe(F.col("driver_points_year")), "left").join(
+        teams, year.eqNullSafe(F.col("constructor_points_year")), "left"
     )
     rp = F.col("results_points")
     dp = F.coalesce(F.col("driver_points"), F.lit(0.0))
     cp = F.coalesce(F.col("constructor_points"), F.lit(0.0))
     return joined.select(
-        seasons.race_year,
+        year.alias("race_year"),
         rp.alias("results_points"),
         dp.alias("driver_points"),
         cp.alias("constructor_points"),

@@ -129,3 +129,13 @@ def test_era_report_in_sql_matches_the_dataframe_version(spark, race_results, sc
         via_sql = P.dominance_sql(spark, "race_results_view", key, first, last, min_entries=2)
         via_df = P.dominance(race_results, key, first, last, min_entries=2)
         assert sorted(map(tuple, via_sql.collect()), key=repr) == sorted(map(tuple, via_df.collect()), key=repr)
+
+
+def test_reconciliation_of_tables_built_from_one_frame(race_results):
+    check = P.season_points_reconciliation(
+        race_results, P.driver_standings(race_results), P.constructor_standings(race_results)
+    )
+    rows = {r.race_year: (r.results_points, r.driver_points, r.constructor_points, r.consistent)
+            for r in check.collect()}
+    assert rows == {2013: (22.0, 22.0, 22.0, True), 2014: (28.5, 28.5, 28.5, True),
+                    2015: (8.0, 8.0, 8.0, True)}
