@@ -150,6 +150,7 @@ def _power_iteration(
     behind = Window.partitionBy("raceId").orderBy(F.col("ord").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
+    last_change, last_ratio, since_jump = None, None, 0
     for _ in range(max_iterations):
         share = scores.select(
             "driverId", F.when(F.col("w") > 0, F.col("score") / F.col("w")).alias("share")
@@ -183,6 +184,24 @@ def _power_iteration(
         scores = updated.select("driverId", "w", "score")
         if change < tolerance:
             break
+        # Once the change shrinks by a steady ratio r, the remaining error lies along one
+        # direction and x + r / (1 - r) * (x - previous x) jumps most of the way to the fixed
+        # point; the power steps that follow remove whatever that jump leaves.
+        ratio = change / last_change if last_change else None
+        steady = ratio is not None and last_ratio is not None and abs(ratio - last_ratio) < 1e-3
+        since_jump += 1
+        if steady and since_jump >= 5 and ratio < 0.99:
+            jump = ratio / (1.0 - ratio)
+            scores, (dangling,) = steps.cut(
+                updated.select(
+                    "driverId", "w",
+                    (F.col("score") + jump * (F.col("score") - F.col("previous"))).alias("score"),
+                ),
+                F.sum(F.when(F.col("w") == 0, F.col("score")).otherwise(0.0)),
+            )
+            since_jump, last_change, last_ratio = 0, None, None
+            continue
+        last_change, last_ratio = change, ratio
     seats.unpersist()
     return scores.select(F.col("driverId").alias("driver_id"), "score")
 
