@@ -340,3 +340,63 @@ DEDUPE_LAP_TIMES_SQL = """
 SELECT DISTINCT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds
 FROM lap_times
 """
+
+
+def teammate_pace_gap(lap_times: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
+    """Lap-time gap between team-mates on the laps both completed, per season, team and pair.
+
+    Team-mates are drivers with results rows (once per copy, known race) for the same team in
+    the same race; ``driver_a`` < ``driver_b``. For each lap of that race recorded for both,
+    the gap is driver_a's time minus driver_b's (positive: driver_a slower). ``laps_compared``,
+    ``median_gap_ms`` (exact) and ``mean_gap_ms`` summarise the gaps of the season.
+
+    The pairs come from an equi-join on (race, team), whose groups are one team's cars; each
+    side's laps are then joined on (race, driver) and matched on (race, lap), so no lap is
+    compared with any lap but the team-mate's.
+    """
+    from paddock.operators.common import entries
+
+    cars = (
+        entries(results, races)
+        .select("raceId", "race_year", "constructorId", "driverId")
+        .distinct()
+    )
+    a = cars.withColumnRenamed("driverId", "driver_a")
+    b = cars.select("raceId", "constructorId", F.col("driverId").alias("driver_b"))
+    pairs = a.join(b, ["raceId", "constructorId"]).where(F.col("driver_a") < F.col("driver_b"))
+    laps = laps_by_race(lap_times).select("raceId", "driverId", "lap", "milliseconds")
+    a_laps = laps.select(
+        "raceId", F.col("driverId").alias("driver_a"), "lap", F.col("milliseconds").alias("ms_a")
+    )
+    b_laps = laps.select(
+        "raceId", F.col("driverId").alias("driver_b"), "lap", F.col("milliseconds").alias("ms_b")
+    )
+    both = pairs.join(a_laps, ["raceId", "driver_a"]).join(b_laps, ["raceId", "driver_b", "lap"])
+    return both.groupBy(
+        "race_year", F.col("constructorId").alias("constructor_id"), "driver_a", "driver_b"
+    ).agg(
+        F.count(F.lit(1)).alias("laps_compared"),
+        F.median(F.col("ms_a") - F.col("ms_b")).alias("median_gap_ms"),
+        F.avg(F.col("ms_a") - F.col("ms_b")).alias("mean_gap_ms"),
+    )
+
+
+TEAMMATE_PACE_GAP_SQL = """
+WITH cars AS (
+  SELECT DISTINCT re.raceId, ra.year AS race_year, re.constructorId, re.driverId
+  FROM (SELECT DISTINCT * FROM results) re JOIN races ra ON re.raceId = ra.raceId
+  WHERE re.driverId IS NOT NULL),
+pairs AS (
+  SELECT a.raceId, a.race_year, a.constructorId, a.driverId AS driver_a, b.driverId AS driver_b
+  FROM cars a JOIN cars b
+    ON a.raceId = b.raceId AND a.constructorId = b.constructorId AND a.driverId < b.driverId),
+laps AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times)
+SELECT p.race_year, p.constructorId AS constructor_id, p.driver_a, p.driver_b,
+       count(*) AS laps_compared,
+       CAST(median(la.milliseconds - lb.milliseconds) AS DOUBLE) AS median_gap_ms,
+       avg(la.milliseconds - lb.milliseconds) AS mean_gap_ms
+FROM pairs p
+JOIN laps la ON la.raceId = p.raceId AND la.driverId = p.driver_a
+JOIN laps lb ON lb.raceId = p.raceId AND lb.driverId = p.driver_b AND lb.lap = la.lap
+GROUP BY ALL
+"""

@@ -510,3 +510,8 @@ def driver_consistency(spark: SparkSession, raw_root: str) -> DataFrame:
 def qualifying_to_race_pace(spark: SparkSession, raw_root: str) -> DataFrame:
     a = _archive(spark, raw_root)
     return qual.qualifying_to_race_pace(a.qualifying, a.lap_times, a.races)
+
+
+def teammate_pace_gap(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return laps.teammate_pace_gap(a.lap_times, a.results, a.races)
