@@ -139,3 +139,43 @@ def test_reconciliation_of_tables_built_from_one_frame(race_results):
             for r in check.collect()}
     assert rows == {2013: (22.0, 22.0, 22.0, True), 2014: (28.5, 28.5, 28.5, True),
                     2015: (8.0, 8.0, 8.0, True)}
+
+
+def test_same_answers_with_ansi_off(spark, race_results):
+    key = "spark.sql.ansi.enabled"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "false")
+        lenient = sorted(map(tuple, P.driver_standings(race_results).collect()), key=repr)
+        positions = ["1", " 1", "01", "1.0", "1.9", "\\N", "R", None]
+        df = spark.createDataFrame([(2020, "T", p, 1.0) for p in positions],
+                                   "race_year int, team string, position string, points double")
+        assert P.constructor_standings(df).first().wins == 3
+    finally:
+        spark.conf.set(key, before)
+    strict = sorted(map(tuple, P.driver_standings(race_results).collect()), key=repr)
+    assert lenient == strict
+
+
+def test_race_results_are_stored_in_their_order(spark, sf_mid, scratch_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from paddock.plans import pipeline
+    from paddock.sources.raw import RawArchive
+
+    # Keep the range partitions apart so the order is checked across several files.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        path, rows = pipeline.write_race_results(
+            pipeline.race_results_from_raw(RawArchive(spark, sf_mid)), f"{scratch_dir}/ordered"
+        )
+    finally:
+        spark.conf.unset(key)
+    files = sorted(glob.glob(f"{path}/part-*.parquet"))
+    stored = [r for f in files for r in pq.read_table(f, columns=["race_name", "points"]).to_pylist()]
+    assert len(stored) == rows and len(files) > 1
+    keys = [(r["race_name"] is not None, r["race_name"] or "", -(r["points"] if r["points"] is not None else float("-inf"))) for r in stored]
+    assert keys == sorted(keys)
