@@ -241,17 +241,38 @@ def _elo_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def driver_elo_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
+# Entries one Elo task applies in sequence; a chunk never splits a race date.
+ELO_ROWS_PER_CHUNK = 250_000
+
+
+def _date_chunks(seats: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Map each race date to a chunk: consecutive dates holding at most ``rows_per_chunk`` rows.
+
+    Only one row per distinct date (a few tens of thousands at most) reaches the driver.
+    """
+    per_date = seats.groupBy("race_date").agg(F.count(F.lit(1)).alias("n")).orderBy("race_date")
+    chunk, filled, mapping = 0, 0, []
+    for row in per_date.collect():
+        if filled and filled + row.n > rows_per_chunk:
+            chunk, filled = chunk + 1, 0
+        filled += row.n
+        mapping.append((row.race_date, chunk))
+    return seats.sparkSession.createDataFrame(mapping, "race_date date, chunk int")
+
+
+def driver_elo_ratings(
+    results: DataFrame, races: DataFrame, rows_per_chunk: int = ELO_ROWS_PER_CHUNK
+) -> DataFrame:
     """Elo ratings updated race by race in calendar order (date, then race id) from finishing order.
 
     Every driver starts at 1500; in a race of n >= 2 drivers, each rating moves by
     32 / (n - 1) times the sum over opponents of (actual - expected) score, computed from the
     ratings before the race. The rating sequence is inherently serial, so races are applied
-    in calendar-year chunks, in order: each chunk runs as one pandas task over that year's
-    entries joined with the current ratings, and the ratings table is checkpointed between
-    chunks. A task holds one year of entries, never the whole history.
+    in chunks of consecutive dates, in order: each chunk (at most ``rows_per_chunk`` entries,
+    never splitting a date) runs as one pandas task over its entries joined with the current
+    ratings, and the ratings table is checkpointed between chunks.
     """
-    seats = (
+    entered = (
         entries(results, races, need_date=True)
         .groupBy("raceId", "race_date", "driverId")
         .agg(F.min("positionOrder").alias("ord"))
@@ -260,12 +281,12 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
             "race_date",
             F.col("driverId").alias("driver_id"),
             "ord",
-            F.year("race_date").alias("chunk"),
         )
     )
-    spark = seats.sparkSession
+    spark = entered.sparkSession
     steps = _Steps(spark, "elo")
-    seats, (rows,) = steps.cut(seats, F.count(F.lit(1)))
+    entered, (rows,) = steps.cut(entered, F.count(F.lit(1)))
+    seats, _ = steps.cut(entered.join(_date_chunks(entered, rows_per_chunk), "race_date"))
     with shuffle_partitions(spark, partitions_for(rows)):
         return _apply_elo(steps, seats)
 
