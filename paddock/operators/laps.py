@@ -400,3 +400,65 @@ JOIN laps la ON la.raceId = p.raceId AND la.driverId = p.driver_a
 JOIN laps lb ON lb.raceId = p.raceId AND lb.driverId = p.driver_b AND lb.lap = la.lap
 GROUP BY ALL
 """
+
+
+def safety_car_impact(lap_times: DataFrame, pit_stops: DataFrame, factor: float = 1.25) -> DataFrame:
+    """What neutralised laps did to each race that had them.
+
+    Neutralised laps are those ``neutralized_laps`` finds. Per race: ``neutralized_laps``
+    counts them; ``pit_stops`` counts distinct stops (race, driver, stop) made on them;
+    ``places_changed`` sums, over drivers, the absolute position change into a neutralised
+    lap n from lap n - 1 where both laps are recorded.
+    """
+    slow = neutralized_laps(lap_times, factor).select(
+        F.col("race_id").alias("raceId"), "lap"
+    )
+    stops = (
+        unique_pit_stops(pit_stops)
+        .join(slow, ["raceId", "lap"], "left_semi")
+        .groupBy("raceId")
+        .agg(F.count(F.lit(1)).alias("pit_stops"))
+    )
+    by_lap = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    moves = (
+        laps_by_race(lap_times)
+        .withColumn("prev_lap", F.lag("lap").over(by_lap))
+        .withColumn("prev_position", F.lag("position").over(by_lap))
+        .where(F.col("prev_lap") == F.col("lap") - 1)
+        .join(slow, ["raceId", "lap"], "left_semi")
+        .groupBy("raceId")
+        .agg(F.sum(F.abs(F.col("prev_position") - F.col("position"))).alias("places"))
+    )
+    return (
+        slow.groupBy("raceId").agg(F.count(F.lit(1)).alias("neutralized_laps"))
+        .join(stops, "raceId", "left")
+        .join(moves, "raceId", "left")
+        .select(
+            F.col("raceId").alias("race_id"),
+            "neutralized_laps",
+            F.coalesce("pit_stops", F.lit(0)).cast("bigint").alias("pit_stops"),
+            F.coalesce("places", F.lit(0)).cast("bigint").alias("places_changed"),
+        )
+    )
+
+
+SAFETY_CAR_IMPACT_SQL = f"""
+WITH slow AS (SELECT race_id AS raceId, lap FROM ({NEUTRALIZED_LAPS_SQL})),
+stops AS (
+  SELECT p.raceId, count(*) AS pit_stops
+  FROM (SELECT DISTINCT * FROM pit_stops) p JOIN slow s ON p.raceId = s.raceId AND p.lap = s.lap
+  GROUP BY p.raceId),
+l AS (
+  SELECT raceId, driverId, lap, position,
+         lag(lap) OVER w AS prev_lap, lag(position) OVER w AS prev_position
+  FROM {_LAPS} WINDOW w AS (PARTITION BY raceId, driverId ORDER BY lap)),
+moves AS (
+  SELECT l.raceId, sum(abs(l.prev_position - l.position)) AS places
+  FROM l JOIN slow s ON l.raceId = s.raceId AND l.lap = s.lap
+  WHERE l.prev_lap = l.lap - 1 GROUP BY l.raceId),
+n AS (SELECT raceId, count(*) AS neutralized_laps FROM slow GROUP BY raceId)
+SELECT n.raceId AS race_id, n.neutralized_laps,
+       CAST(coalesce(stops.pit_stops, 0) AS BIGINT) AS pit_stops,
+       CAST(coalesce(moves.places, 0) AS BIGINT) AS places_changed
+FROM n LEFT JOIN stops ON n.raceId = stops.raceId LEFT JOIN moves ON n.raceId = moves.raceId
+"""

@@ -515,3 +515,8 @@ def qualifying_to_race_pace(spark: SparkSession, raw_root: str) -> DataFrame:
 def teammate_pace_gap(spark: SparkSession, raw_root: str) -> DataFrame:
     a = _archive(spark, raw_root)
     return laps.teammate_pace_gap(a.lap_times, a.results, a.races)
+
+
+def safety_car_impact(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return laps.safety_car_impact(a.lap_times, a.pit_stops)
