@@ -462,3 +462,55 @@ SELECT n.raceId AS race_id, n.neutralized_laps,
        CAST(coalesce(moves.places, 0) AS BIGINT) AS places_changed
 FROM n LEFT JOIN stops ON n.raceId = stops.raceId LEFT JOIN moves ON n.raceId = moves.raceId
 """
+
+
+def overtakes_under_green(
+    lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame, factor: float = 1.25
+) -> DataFrame:
+    """Places gained and lost on track per driver and season, racing laps only.
+
+    A lap n is compared with lap n - 1 when both are recorded for the driver, n is not a
+    neutralised lap of the race (as ``neutralized_laps`` finds them), and the driver made no
+    pit stop on lap n or n - 1. ``laps_compared`` counts such laps.
+    """
+    slow = neutralized_laps(lap_times, factor).select(F.col("race_id").alias("raceId"), "lap")
+    pits = unique_pit_stops(pit_stops).select("raceId", "driverId", "lap").distinct()
+    by_lap = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    moves = (
+        laps_by_race(lap_times)
+        .withColumn("prev_lap", F.lag("lap").over(by_lap))
+        .withColumn("prev_position", F.lag("position").over(by_lap))
+        .where(F.col("prev_lap") == F.col("lap") - 1)
+        .join(slow, ["raceId", "lap"], "left_anti")
+        .join(pits, ["raceId", "driverId", "lap"], "left_anti")
+        .join(pits.withColumnRenamed("lap", "prev_lap"), ["raceId", "driverId", "prev_lap"], "left_anti")
+        .withColumn("change", F.col("prev_position") - F.col("position"))
+    )
+    season = races.select("raceId", F.col("year").alias("race_year"))
+    return moves.join(season, "raceId").groupBy(
+        "race_year", F.col("driverId").alias("driver_id")
+    ).agg(
+        F.count(F.lit(1)).alias("laps_compared"),
+        F.coalesce(F.sum(F.when(F.col("change") > 0, F.col("change"))), F.lit(0)).cast("bigint").alias("places_gained"),
+        F.coalesce(F.sum(F.when(F.col("change") < 0, -F.col("change"))), F.lit(0)).cast("bigint").alias("places_lost"),
+    )
+
+
+OVERTAKES_UNDER_GREEN_SQL = f"""
+WITH slow AS (SELECT race_id AS raceId, lap FROM ({NEUTRALIZED_LAPS_SQL})),
+pits AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops),
+l AS (
+  SELECT raceId, driverId, lap, position,
+         lag(lap) OVER w AS prev_lap, lag(position) OVER w AS prev_position
+  FROM {_LAPS} WINDOW w AS (PARTITION BY raceId, driverId ORDER BY lap)),
+m AS (
+  SELECT l.*, l.prev_position - l.position AS ch FROM l
+  WHERE l.prev_lap = l.lap - 1
+    AND NOT EXISTS (SELECT 1 FROM slow s WHERE s.raceId = l.raceId AND s.lap = l.lap)
+    AND NOT EXISTS (SELECT 1 FROM pits p WHERE p.raceId = l.raceId AND p.driverId = l.driverId
+                    AND (p.lap = l.lap OR p.lap = l.prev_lap)))
+SELECT ra.year AS race_year, m.driverId AS driver_id, count(*) AS laps_compared,
+       CAST(coalesce(sum(ch) FILTER (WHERE ch > 0), 0) AS BIGINT) AS places_gained,
+       CAST(coalesce(sum(-ch) FILTER (WHERE ch < 0), 0) AS BIGINT) AS places_lost
+FROM m JOIN races ra ON m.raceId = ra.raceId GROUP BY ALL
+"""

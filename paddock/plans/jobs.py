@@ -520,3 +520,8 @@ def teammate_pace_gap(spark: SparkSession, raw_root: str) -> DataFrame:
 def safety_car_impact(spark: SparkSession, raw_root: str) -> DataFrame:
     a = _archive(spark, raw_root)
     return laps.safety_car_impact(a.lap_times, a.pit_stops)
+
+
+def overtakes_under_green(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return laps.overtakes_under_green(a.lap_times, a.pit_stops, a.races)
