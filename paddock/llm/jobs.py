@@ -7,11 +7,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.llm import near_duplicates as near
+from paddock.llm import passages
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by 85 percent equal three-word shingles, with the one to keep of each."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     return near.near_duplicates(docs, shingle_words=3, min_percent=85)
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What each document keeps once 13-word passages of earlier documents are cut out."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return passages.without_repeated_passages(docs, window=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )

@@ -47,13 +47,15 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of ``batch`` with at most ``SLICE_BYTES`` of text, or one row."""
+def text_slices(
+    batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of ``batch`` with at most ``limit`` bytes of text, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     at = 0
     while at < len(sizes):
-        to = int(np.searchsorted(total, total[at] + SLICE_BYTES, side="right")) - 1
+        to = int(np.searchsorted(total, total[at] + limit, side="right")) - 1
         to = min(max(to, at + 1), len(sizes))
         yield batch.slice(at, to - at)
         at = to
