@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import near_duplicates as near
-from paddock.llm import passages
+from paddock.llm import passages, quality_rules
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -25,3 +25,8 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     return passages.without_repeated_passages(docs, window=13).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def quality_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Counts behind the quality rules and the verdict on every document."""
+    return quality_rules.quality_verdicts(spark.read.parquet(f"{root}/documents.parquet"))
