@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm import languages, passages, quality_rules
 from paddock.llm import near_duplicates as near
-from paddock.llm import passages, quality_rules
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -30,3 +30,11 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
 def quality_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Counts behind the quality rules and the verdict on every document."""
     return quality_rules.quality_verdicts(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def languages_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out of the training."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = languages.train_language_model(docs.where(~held_out))
+    return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
