@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import languages, passages, quality_rules
 from paddock.llm import near_duplicates as near
+from paddock.llm import secrets
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +39,22 @@ def languages_of_documents(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = languages.train_language_model(docs.where(~held_out))
     return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and tokens in every document, as counts, a digest and a list of spans."""
+    found = secrets.find_secrets(spark.read.parquet(f"{root}/documents.parquet"))
+    base = [rule.kind for rule in secrets.BASE_RULES]
+
+    def of_kinds(kinds):
+        return F.filter("secrets", lambda span: span["kind"].isin(kinds))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(listed(of_kinds(base)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
