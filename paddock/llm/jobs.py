@@ -6,10 +6,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import languages, passages, quality_rules
+from paddock.llm import languages, packing, passages, quality_rules
 from paddock.llm import near_duplicates as near
 from paddock.llm import secrets
 
@@ -58,3 +60,11 @@ def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(of_kinds(base)), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
     )
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens packed into sequences of 2048; ``tokenizers`` is the folder of
+    tokenizer files (by default the one that TOKENIZER_DIR names)."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return packing.pack_documents(docs, f"{folder}/word_bpe_49k.json", capacity=2048)
