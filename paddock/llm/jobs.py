@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import languages, packing, passages, quality_rules
 from paddock.llm import near_duplicates as near
-from paddock.llm import secrets
+from paddock.llm import secrets, toxicity
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -68,3 +68,14 @@ def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = No
     docs = spark.read.parquet(f"{root}/documents.parquet")
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     return packing.pack_documents(docs, f"{folder}/word_bpe_49k.json", capacity=2048)
+
+
+def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; the labels of a fifth of them are held out."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train_toxicity_model(docs, labels.where(~held_out))
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
