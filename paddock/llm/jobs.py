@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import languages, packing, passages, quality_rules
+from paddock.llm import languages, nearest, packing, passages, quality_rules
 from paddock.llm import near_duplicates as near
 from paddock.llm import secrets, toxicity
 
@@ -79,3 +79,9 @@ def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.toxicity_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet")
+    return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), neighbours=20)
