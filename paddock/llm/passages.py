@@ -71,19 +71,23 @@ def _smallest_inside(hashes: np.ndarray, text: np.ndarray, inner: int) -> tuple[
 
 
 def _post(hashes: np.ndarray, docs: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """Rows for ``POSTED``. Of the documents in this slice that share a passage, the lowest posts
-    it under its fingerprint; the others' rows already carry the answer and are spread out."""
+    """Rows for ``POSTED``, in the order given. Of the documents in this slice that share a
+    passage, the lowest posts it under its fingerprint; the others' rows already carry the
+    answer and go out under a value of their document's own."""
     order = np.lexsort((docs, hashes))
-    hashes, docs, at = hashes[order], docs[order], at[order]
-    begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else order
-    group = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(hashes))))
-    lowest = docs[begins][group]
-    several = (docs[np.append(begins[1:], len(hashes)) - 1] > docs[begins])[group] if len(hashes) else lowest > 0
-    alone = mix(docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + at.astype(np.uint64))
-    passage = np.where(docs > lowest, alone, hashes)
+    sorted_hashes, sorted_docs = hashes[order], docs[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = sorted_hashes[1:] != sorted_hashes[:-1]
+    begins = np.flatnonzero(new)
+    sizes = np.diff(np.append(begins, len(order)))
+    lowest, several = np.empty_like(docs), np.empty(len(docs), dtype=bool)
+    lowest[order] = np.repeat(sorted_docs[begins], sizes)
+    several[order] = np.repeat(sorted_docs[begins + sizes - 1] > sorted_docs[begins], sizes)
+    known = docs > lowest
+    passage = np.where(known, mix(docs.view(np.uint64)), hashes)
     return pa.RecordBatch.from_arrays(
         [pa.array(passage.view(np.int64)), pa.array(docs), pa.array(at.astype(np.int32)),
-         pa.array(lowest), pa.array(several)],
+         pa.array(np.where(known, np.iinfo(np.int64).min, lowest)), pa.array(several)],
         names=["passage", "doc_id", "at", "lowest", "several"],
     )
 
