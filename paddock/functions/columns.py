@@ -46,6 +46,15 @@ def decimal_value(c: Column | str) -> Column:
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of recorded scores that does not depend on the order of the rows.
+
+    Adding doubles in another order can change the last digits, which would break joins and
+    ranks on the total. Scores are therefore summed as decimals with eight places.
+    """
+    return F.sum(_col(c).try_cast("decimal(18,8)")).cast("double")
+
+
 def lap_time_ms(c: Column | str) -> Column:
     """A ``m:ss.SSS`` time as milliseconds (INT); any other text, empty or NULL gives NULL."""
     t = _col(c)

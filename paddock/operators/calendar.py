@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.common import laps_by_race
 
 
 def race_venues(races: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -68,22 +67,18 @@ def circuit_usage(circuits: DataFrame, races: DataFrame) -> DataFrame:
 def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Race lap record of every circuit: the fastest lap ever run there, ties kept.
 
-    Reduced in two steps so no circuit's laps (one circuit hosts about a fifth of all races)
-    gather in one task: each race keeps only its fastest laps (a window over one race), then
-    the per-circuit minimum is taken over those few rows and joined back to them.
+    Only minima are shuffled: first each race's fastest time, combined before the exchange, then
+    each circuit's record over those. The few races that hold a record are joined back to the
+    laps, and only the record laps are deduplicated.
     """
-    laps = laps_by_race(lap_times)
-    race_best = (
-        laps.withColumn("_best", F.min("milliseconds").over(Window.partitionBy("raceId")))
-        .where(F.col("milliseconds") == F.col("_best"))
-        .drop("_best")
-    )
+    race_best = lap_times.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
     venue = races.where(F.col("circuitId").isNotNull()).select("raceId", "circuitId", "year")
-    candidates = race_best.join(venue, "raceId", "inner")
-    record = candidates.groupBy("circuitId").agg(F.min("milliseconds").alias("_record"))
+    race_best = race_best.join(venue, "raceId")
+    record = race_best.groupBy("circuitId").agg(F.min("milliseconds").alias("milliseconds"))
+    holders = race_best.join(record, ["circuitId", "milliseconds"])
     return (
-        candidates.join(record, "circuitId", "inner")
-        .where(F.col("milliseconds") == F.col("_record"))
+        lap_times.join(holders, ["raceId", "milliseconds"])
+        .dropDuplicates(["raceId", "driverId", "lap"])
         .select(
             F.col("circuitId").alias("circuit_id"),
             F.col("raceId").alias("race_id"),

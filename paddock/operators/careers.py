@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import decimal_value, digits_value, full_name, iso_date, whole_number
+from paddock.functions.columns import decimal_value, digits_value, exact_sum, full_name, iso_date, whole_number
 from paddock.operators.common import (
     entries,
     flag_count,
@@ -33,7 +33,7 @@ def driver_career_summary(results: DataFrame, races: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"),
         flag_count(F.col("finish") == 1).alias("wins"),
         flag_count(F.col("finish").between(1, 3)).alias("podiums"),
-        F.sum("points").alias("total_points"),
+        exact_sum("points").alias("total_points"),
         F.min("finish").alias("best_finish"),
     )
 
@@ -50,7 +50,7 @@ def constructor_season_summary(
         flag_count(F.col("finish") == 1).alias("wins"),
         flag_count(F.col("finish").between(1, 3)).alias("podiums"),
         flag_count(F.col("finish").isNull()).alias("not_classified"),
-        F.sum("points").alias("total_points"),
+        exact_sum("points").alias("total_points"),
     )
     names = constructors.select(
         F.col("constructorId").alias("constructor_id"), F.col("name").alias("team")
@@ -320,7 +320,7 @@ def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
     """Running season points of each driver after every race entered, in calendar order."""
     per_race = entries(results, races, need_date=True).groupBy(
         "race_year", "raceId", "race_date", "driverId"
-    ).agg(F.coalesce(F.sum("points"), F.lit(0.0)).alias("race_points"))
+    ).agg(F.coalesce(exact_sum("points"), F.lit(0.0)).alias("race_points"))
     season = (
         Window.partitionBy("race_year", "driverId")
         .orderBy("race_date", "raceId")
@@ -339,7 +339,7 @@ def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
 def season_rank_movement(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's championship rank per season and its move from the previous season."""
     per_season = entries(results, races).groupBy("race_year", "driverId").agg(
-        F.coalesce(F.sum("points"), F.lit(0.0)).alias("season_points"),
+        F.coalesce(exact_sum("points"), F.lit(0.0)).alias("season_points"),
         flag_count(F.col("finish") == 1).alias("season_wins"),
     )
     ranked = rank_by_levels(
@@ -370,10 +370,10 @@ def driver_points_by_decade(results: DataFrame, races: DataFrame) -> DataFrame:
     decade = F.col("race_year") - F.pmod(F.col("race_year"), F.lit(10))
     return e.groupBy(F.col("driverId").alias("driver_id")).agg(
         *[
-            F.sum(F.when(decade == d, F.col("points"))).alias(f"points_{d}s")
+            exact_sum(F.when(decade == d, F.col("points"))).alias(f"points_{d}s")
             for d in DECADES
         ],
-        F.sum("points").alias("total_points"),
+        exact_sum("points").alias("total_points"),
     )
 
 

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from paddock.operators.common import flag_count, laps_by_race, unique_pit_stops
 
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
-    """The fastest lap of each race with its driver and lap number; ties are all kept."""
-    laps = laps_by_race(lap_times)
-    best = F.min("milliseconds").over(Window.partitionBy("raceId"))
+    """The fastest lap of each race with its driver and lap number; ties are all kept.
+
+    The minimum is combined before anything is shuffled (repeated rows cannot change it), and
+    only the few laps that reach it are joined back and deduplicated.
+    """
+    best = lap_times.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
     return (
-        laps.withColumn("_best", best)
-        .where(F.col("milliseconds") == F.col("_best"))
+        lap_times.join(best, ["raceId", "milliseconds"])
+        .dropDuplicates(["raceId", "driverId", "lap"])
         .select(
             F.col("raceId").alias("race_id"),
             F.col("driverId").alias("driver_id"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import whole_number
+from paddock.functions.columns import exact_sum, whole_number
 from paddock.operators.common import rank_by_levels
 
 RACE_RESULTS_COLUMNS = (
@@ -118,7 +118,7 @@ def standings(race_results_df: DataFrame, by: list[str]) -> DataFrame:
     (points, wins) levels rather than over all of its rows (see ``rank_by_levels``).
     """
     totals = race_results_df.groupBy("race_year", *by).agg(
-        F.sum("points").alias("total_points"),
+        exact_sum("points").alias("total_points"),
         wins_count("position").alias("wins"),
     )
     return rank_by_levels(totals, ["race_year"], [("total_points", True), ("wins", True)], "rank")
@@ -156,7 +156,7 @@ def dominance_totals(df: DataFrame, keys: list[str], min_entries: int = 50) -> D
         df.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("total_races"),
-            F.sum("points").alias("total_points"),
+            exact_sum("points").alias("total_points"),
             F.avg("points").alias("average_points"),
         )
         .where(F.col("total_races") >= min_entries)
@@ -237,7 +237,7 @@ def points_rollup(race_results_df: DataFrame) -> DataFrame:
         .agg(
             F.grouping_id().alias("gid"),
             F.count(F.lit(1)).alias("entries"),
-            F.sum("points").alias("total_points"),
+            exact_sum("points").alias("total_points"),
         )
         .select(
             # grouping_id bits are 0b111 for the total: count the rolled-up columns.
@@ -274,7 +274,7 @@ def season_points_reconciliation(
 
     def per_season(df: DataFrame, column: str, alias: str) -> DataFrame:
         return df.groupBy(F.col("race_year").alias(f"{alias}_year")).agg(
-            F.coalesce(F.sum(column), F.lit(0.0)).alias(alias)
+            F.coalesce(exact_sum(column), F.lit(0.0)).alias(alias)
         )
 
     seasons = per_season(race_results_df, "points", "results_points")

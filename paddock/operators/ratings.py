@@ -44,13 +44,14 @@ class _Steps:
 # ---------------------------------------------------------------- team-mate components
 
 
-def teammate_components(results: DataFrame, max_iterations: int = 200) -> DataFrame:
+def teammate_components(results: DataFrame) -> DataFrame:
     """Connected networks of team-mates: drivers linked through every shared car entry.
 
     Label propagation on the bipartite graph of drivers and cars (a car is one team in one
     race): each car takes the smallest label among its drivers, then each driver the smallest
     label among its cars. Labels start as the driver's own id, so a component ends labelled by
-    its smallest id. One iteration is one hop between drivers; it stops when no label moves.
+    its smallest id. Each iteration also follows a label to that driver's own label, so their
+    number grows with the logarithm of the longest chain; it stops when no label moves.
     """
     seats = (
         results.where(F.col("driverId").isNotNull())
@@ -61,23 +62,24 @@ def teammate_components(results: DataFrame, max_iterations: int = 200) -> DataFr
     steps = _Steps(spark, "components")
     seats, (rows,) = steps.cut(seats, F.count(F.lit(1)))
     with shuffle_partitions(spark, partitions_for(rows)):
-        return _propagate_labels(steps, seats, max_iterations)
+        return _propagate_labels(steps, seats)
 
 
-def _propagate_labels(steps: "_Steps", seats: DataFrame, max_iterations: int) -> DataFrame:
+def _propagate_labels(steps: "_Steps", seats: DataFrame) -> DataFrame:
     labels, _ = steps.cut(seats.select("driverId").distinct().withColumn("label", F.col("driverId")))
-    for _ in range(max_iterations):
+    while True:
         car_label = seats.join(labels, "driverId").groupBy("raceId", "constructorId").agg(
             F.min("label").alias("car_label")
         )
         pulled = seats.join(car_label, ["raceId", "constructorId"]).groupBy("driverId").agg(
             F.min("car_label").alias("pulled")
         )
-        moved = labels.join(pulled, "driverId", "left").select(
-            "driverId",
-            F.least("label", F.coalesce("pulled", "label")).alias("label"),
-            (F.coalesce(F.col("pulled"), F.col("label")) < F.col("label")).alias("changed"),
-        )
+        onward = labels.select(F.col("driverId").alias("pulled"), F.col("label").alias("end"))
+        moved = labels.join(pulled, "driverId", "left").withColumn(
+            "pulled", F.least("label", F.coalesce("pulled", "label"))
+        ).join(onward, "pulled").select(
+            "driverId", "end", (F.col("end") < F.col("label")).alias("changed")
+        ).withColumnRenamed("end", "label")
         moved, (changed,) = steps.cut(moved, F.count_if("changed"))
         labels = moved.select("driverId", "label")
         if not changed:
@@ -99,8 +101,8 @@ def _propagate_labels(steps: "_Steps", seats: DataFrame, max_iterations: int) ->
 def head_to_head_pagerank(
     results: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_iterations: int = 300,
+    tolerance: float = 1e-10,
+    max_iterations: int = 2000,
 ) -> DataFrame:
     """PageRank on "finished behind" edges: in every race each driver points at each one ahead.
 
@@ -112,7 +114,8 @@ def head_to_head_pagerank(
     drivers u behind v. Per race that is a suffix sum over the distinct orders, computed with a
     window over one race's order levels, so no pair of drivers is ever materialised. Drivers
     without out-edges spread their score evenly (the dangling term). Iterates until the L1
-    change is below ``tolerance``.
+    change is below ``tolerance``; the change shrinks at least by ``damping`` a step, so reaching
+    ``max_iterations`` means a fault and raises an error instead of returning what there is.
     """
     order = (
         unique_results(results)
@@ -202,6 +205,8 @@ def _power_iteration(
             since_jump, last_change, last_ratio = 0, None, None
             continue
         last_change, last_ratio = change, ratio
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iterations} steps")
     seats.unpersist()
     return scores.select(F.col("driverId").alias("driver_id"), "score")
 

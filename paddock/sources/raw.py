@@ -18,6 +18,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from paddock.sources.schemas import RAW_SCHEMAS
 
@@ -57,11 +59,22 @@ def read_raw(
 ) -> DataFrame:
     """Read one raw dataset with its declared schema; ``options`` override the layout's."""
     source = (layout or PARQUET_LAYOUT)[name]
-    reader = spark.read.schema(RAW_SCHEMAS[name]).format(source.format)
+    declared = RAW_SCHEMAS[name]
+    is_text = source.format != "parquet"
+    reader = spark.read.schema(_ids_as_decimals(declared) if is_text else declared).format(source.format)
     merged = {**source.options, **options}
     if merged:
         reader = reader.options(**merged)
-    return reader.load(f"{root.rstrip('/')}/{source.path}")
+    df = reader.load(f"{root.rstrip('/')}/{source.path}")
+    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) if f.dataType == LongType() else f.name
+                      for f in declared]) if is_text else df
+
+
+def _ids_as_decimals(schema: StructType) -> StructType:
+    """``schema`` for text files, where an id may be written 18 or 18.0: both are read exactly."""
+    return StructType([
+        StructField(f.name, DecimalType(21, 2) if f.dataType == LongType() else f.dataType, True) for f in schema
+    ])
 
 
 class RawArchive:

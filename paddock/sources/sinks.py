@@ -15,13 +15,24 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing whatever was there (every partition)."""
+    """Write ``df`` as Parquet at ``path``, replacing whatever was there (every partition).
+
+    A partitioned table is rebalanced on its partition columns first: a small partition becomes
+    one file instead of one from every task, and a large one is split.
+    """
+    if partition_by:
+        df = _rebalanced(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(path)
 
 
+def _rebalanced(df: DataFrame, partition_by: str | list[str]) -> DataFrame:
+    cols = [partition_by] if isinstance(partition_by, str) else partition_by
+    return df.hint("rebalance", *[F.col(c) for c in cols])
+
+
 def write_counted(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> int:
     """``write_table`` that also returns the number of rows written.
 
@@ -36,7 +47,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str])
     """Overwrite only the partitions that ``df`` has rows for; all others stay as stored."""
     cols = [partition_by] if isinstance(partition_by, str) else partition_by
     (
-        df.write.mode("overwrite")
+        _rebalanced(df, cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
