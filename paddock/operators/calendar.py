@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def race_venues(races: DataFrame, circuits: DataFrame) -> DataFrame:
     """Each race with its circuit's name, location and country; unknown circuits drop out."""
     venue = circuits.select(

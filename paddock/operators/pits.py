@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.functions.columns import whole_number
 from paddock.operators.common import unique_pit_stops, unique_results
 
 # Stops this long or longer happened during a race suspension, not a normal service.
@@ -45,6 +46,33 @@ def pit_crew_performance(pit_stops: DataFrame, results: DataFrame, races: DataFr
     )
 
 
+def stop_strategy_outcomes(results: DataFrame, races: DataFrame, pit_stops: DataFrame) -> DataFrame:
+    """What each number of pit stops has brought at each circuit.
+
+    Counts the classified finishers of races with recorded stops: how many there were, how many
+    won, their mean finish and the mean of places gained from the grid (pit-lane starters left
+    out of that mean). A finisher without a recorded stop made none.
+    """
+    made = pit_stops.groupBy("raceId", "driverId").agg(F.countDistinct("stop").alias("stops"))
+    recorded = pit_stops.select("raceId").distinct()
+    venue = races.where(F.col("circuitId").isNotNull()).select("raceId", "circuitId")
+    finishers = (
+        unique_results(results)
+        .withColumn("finish", whole_number("position"))
+        .where(F.col("driverId").isNotNull() & F.col("finish").isNotNull())
+        .join(venue.join(recorded, "raceId", "left_semi"), "raceId")
+        .join(made, ["raceId", "driverId"], "left")
+    )
+    return finishers.groupBy(
+        F.col("circuitId").alias("circuit_id"), F.coalesce("stops", F.lit(0)).alias("stops")
+    ).agg(
+        F.count(F.lit(1)).alias("finishers"),
+        F.count_if(F.col("finish") == 1).alias("wins"),
+        F.avg("finish").alias("mean_finish"),
+        F.avg(F.when(F.col("grid") >= 1, F.col("grid") - F.col("finish"))).alias("mean_gained"),
+    )
+
+
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 PIT_STOP_SUMMARY_SQL = """
@@ -63,3 +91,17 @@ JOIN races ra ON p.raceId = ra.raceId
 WHERE p.milliseconds < 60000
 GROUP BY ALL
 """
+
+STOP_STRATEGY_OUTCOMES_SQL = """
+WITH finish AS (
+    SELECT DISTINCT re.resultId, re.raceId, re.driverId, re.grid, ra.circuitId,
+           CAST(trim(re.position) AS INTEGER) AS finish
+    FROM results re JOIN races ra ON re.raceId = ra.raceId
+    WHERE re.driverId IS NOT NULL AND ra.circuitId IS NOT NULL AND regexp_full_match(trim(re.position), '[0-9]+')
+      AND re.raceId IN (SELECT raceId FROM pit_stops)
+), made AS (SELECT raceId, driverId, count(DISTINCT stop) AS stops FROM pit_stops GROUP BY ALL)
+SELECT circuitId AS circuit_id, coalesce(stops, 0) AS stops, count(*) AS finishers,
+       count(*) FILTER (finish = 1) AS wins, avg(finish) AS mean_finish,
+       avg(grid - finish) FILTER (grid >= 1) AS mean_gained
+FROM finish LEFT JOIN made USING (raceId, driverId) GROUP BY ALL
+"""

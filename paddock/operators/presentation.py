@@ -10,7 +10,9 @@ Grouping is by name, not id, throughout: that is the table's meaning, so namesak
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import exact_sum, whole_number
@@ -304,6 +306,65 @@ def assert_consistent(reconciliation: DataFrame) -> DataFrame:
     return reconciliation
 
 
+def era_reports(spark: SparkSession, presentation_root: str) -> DataFrame:
+    """The four era reports from the stored race results, one row per report and name.
+
+    Reads only the stored table: raw data that changed since does not show, and a missing table
+    is an error. Within a report the best mean comes first.
+    """
+    stored = spark.read.parquet(f"{presentation_root.rstrip('/')}/race_results")
+    reports = []
+    for report, (key, first, last) in ERAS.items():
+        in_range = stored.where(F.col("race_year").between(first, last))
+        reports.append(dominance_totals(in_range, [key]).select(
+            F.lit(report).alias("report"), F.col(key).alias("name"), "total_races", "total_points", "average_points"
+        ))
+    return reduce(DataFrame.unionAll, reports).orderBy("report", F.col("average_points").desc_nulls_last())
+
+
+def championship_what_if(race_results_df: DataFrame, points_scales: DataFrame) -> DataFrame:
+    """Both championships of every season under every season's points scale.
+
+    Entries are first counted per group and place. A group's total under a scale then follows
+    from those few counts, so the number of scales multiplies groups, never entries. Entries
+    without a place on the scale score nothing; recorded and half points play no part.
+    """
+    # One short list per season of the sport: the scales reach the driver whole.
+    scales = F.array(*[
+        F.struct(F.lit(row.year).cast("long").alias("scale_year"),
+                 F.array(*[F.lit(p or 0.0).cast("decimal(18,8)") for p in row.points or []])
+                 .cast("array<decimal(18,8)>").alias("points"))
+        for row in points_scales.select("year", "points").orderBy("year").collect()
+    ])
+    place = race_results_df.withColumn("place", whole_number("position"))
+    championships = []
+    for name, keys in (("drivers", DRIVER_KEYS), ("constructors", TEAM_KEYS)):
+        groups = (
+            place.groupBy("race_year", *keys, "place").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("race_year", *keys).agg(F.collect_list(F.struct("place", "n")).alias("places"))
+        )
+        championships.append(groups.select(
+            F.lit(name).alias("championship"), "race_year",
+            *[(F.col(k) if k in keys else F.lit(None).cast("string")).alias(k) for k in DRIVER_KEYS],
+            "places", F.explode(scales).alias("scale"),
+        ))
+
+    def scored(total: Column, entry: Column) -> Column:
+        on_scale = (entry["place"] >= 1) & (entry["place"] <= F.size("scale.points"))
+        points = F.when(on_scale, F.get("scale.points", entry["place"] - 1) * entry["n"])
+        return (total + F.coalesce(points, F.lit(0))).cast("decimal(38,8)")
+
+    won = F.filter("places", lambda entry: entry["place"] == 1)
+    totals = championships[0].unionByName(championships[1]).select(
+        "scale.scale_year", "championship", "race_year", *DRIVER_KEYS,
+        F.aggregate("places", F.lit(0).cast("decimal(38,8)"), scored).cast("double").alias("total_points"),
+        F.coalesce(F.get(won, F.lit(0))["n"], F.lit(0)).cast("long").alias("wins"),
+    )
+    return rank_by_levels(
+        totals, ["scale_year", "championship", "race_year"], [("total_points", True), ("wins", True)], "rank"
+    )
+
+
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)
 # Statements of what the queries above return, over the raw tables registered as views under
 # their own names. The tests run them in DuckDB and compare with the Spark results.
@@ -399,3 +460,20 @@ SELECT s.race_year, s.results_points,
 FROM s LEFT JOIN d ON s.race_year IS NOT DISTINCT FROM d.race_year
        LEFT JOIN c ON s.race_year IS NOT DISTINCT FROM c.race_year
 """
+
+_WHAT_IF_TOTALS = """
+SELECT s.year AS scale_year, '{name}' AS championship, race_year, {driver}, team,
+       sum(coalesce(s.points[{place}], 0)) AS total_points, count(*) FILTER ({place} = 1) AS wins
+FROM race_results_view CROSS JOIN points_scales s GROUP BY ALL
+"""
+CHAMPIONSHIP_WHAT_IF_SQL = f"""
+WITH race_results_view AS ({RACE_RESULTS_SQL}), totals AS (
+{_WHAT_IF_TOTALS.format(name="drivers", driver="driver_name, driver_nationality", place=sql_whole_number("position"))}
+UNION ALL
+{_WHAT_IF_TOTALS.format(
+    name="constructors", driver="NULL AS driver_name, NULL AS driver_nationality", place=sql_whole_number("position"))}
+)
+SELECT *, CAST(rank() OVER (PARTITION BY scale_year, championship, race_year ORDER BY total_points DESC, wins DESC)
+               AS INTEGER) AS rank
+FROM totals
+"""

@@ -193,6 +193,37 @@ def lap_count_mismatch(results: DataFrame, lap_times: DataFrame) -> DataFrame:
     )
 
 
+# Columns that refer to another table's column of the same name: table, column, table referred to.
+REFERENCES = (
+    ("races", "circuitId", "circuits"),
+    *((table, "raceId", "races") for table in ("results", "qualifying", "pit_stops", "lap_times")),
+    *((table, "driverId", "drivers") for table in ("results", "qualifying", "pit_stops", "lap_times")),
+    *((table, "constructorId", "constructors") for table in ("results", "qualifying")),
+)
+
+
+def broken_references(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each referring column that are NULL or lead nowhere, to check before joining.
+
+    Every table is first counted per key, combined before the shuffle, so a key with very many
+    rows costs no more than a rare one. One row per reference, also when nothing is wrong.
+    """
+    reports = []
+    for table, column, target in REFERENCES:
+        keys = tables[table].groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        known = tables[target].select(F.col(column).alias("known")).distinct()
+        missing = F.col("key").isNotNull() & F.col("known").isNull()
+        reports.append(keys.join(known, F.col("key") == F.col("known"), "left").agg(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+            F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("unknown_rows"),
+            F.count_if(missing).alias("unknown_keys"),
+        ))
+    return reduce(DataFrame.unionAll, reports)
+
+
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 QUARANTINE_RESULTS_SQL = """
@@ -261,3 +292,15 @@ def _raw_null_report_sql() -> str:
 
 
 RAW_NULL_REPORT_SQL = _raw_null_report_sql()
+
+BROKEN_REFERENCES_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+       count(*) FILTER ({column} IS NULL) AS null_rows,
+       count(*) FILTER ({column} NOT IN (SELECT {column} FROM {target} WHERE {column} IS NOT NULL)) AS unknown_rows,
+       count(DISTINCT {column}) FILTER (
+           {column} NOT IN (SELECT {column} FROM {target} WHERE {column} IS NOT NULL)) AS unknown_keys
+FROM {table}
+"""
+    for table, column, target in REFERENCES
+)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import calendar, careers, laps, models, pits, quality, ratings, sketches
+from paddock.operators import calendar, careers, laps, models, outlook, pits, quality, ratings, sketches
 from paddock.operators import presentation as P
 from paddock.operators import qualifying as qual
 from paddock.operators.ingest import ingest, ingest_all as _ingest_all, load_time, read_processed
@@ -525,3 +525,31 @@ def safety_car_impact(spark: SparkSession, raw_root: str) -> DataFrame:
 def overtakes_under_green(spark: SparkSession, raw_root: str) -> DataFrame:
     a = _archive(spark, raw_root)
     return laps.overtakes_under_green(a.lap_times, a.pit_stops, a.races)
+
+
+# ---------------------------------------------------------------- outlook, strategy and references
+
+
+def broken_references(spark: SparkSession, raw_root: str) -> DataFrame:
+    archive = _archive(spark, raw_root)
+    return quality.broken_references({name: archive.table(name) for name in DATASETS})
+
+
+def stop_strategy_outcomes(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return pits.stop_strategy_outcomes(a.results, a.races, a.pit_stops)
+
+
+def championship_what_if(spark: SparkSession, raw_root: str) -> DataFrame:
+    scales = spark.read.parquet(f"{raw_root}/points_scales.parquet")
+    return P.championship_what_if(pipeline.race_results_from_raw(_archive(spark, raw_root)), scales)
+
+
+def pre_race_form(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return outlook.pre_race_form(a.results, a.races)
+
+
+def title_odds(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return outlook.title_odds(a.results, a.races)
