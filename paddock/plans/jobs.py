@@ -425,7 +425,7 @@ def _live_upsert(spark, label: str, updates, keys: list[str], source: DataFrame,
         updates, f"{run}/sink", f"{run}/checkpoint", keys, one_row_per_key=one_row_per_key,
         state_partitions=live.state_partitions_for(source),
     ).awaitTermination()
-    return read_keyed_table(spark, f"{run}/sink")
+    return read_keyed_table(spark, f"{run}/sink", keys)
 
 
 def live_positions_stream(spark: SparkSession, raw_root: str) -> DataFrame:

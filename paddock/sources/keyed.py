@@ -1,72 +1,60 @@
-"""Key-bucketed Parquet tables that accept in-place upserts without a table format.
+"""Parquet tables that accept upserts by key without a table format.
 
-A keyed table is stored partitioned by a hash bucket of its key. An upsert rewrites only the
-buckets its batch touches: it reads those buckets (partition pruning), drops the rows whose key
-the batch carries, adds the batch, stages the result in a fresh folder, and swaps the staged
-buckets in with Spark's dynamic partition overwrite. Buckets the batch does not touch are never
-read or written, and applying the same batch twice leaves the table unchanged.
+Every batch of changes is stored as a numbered change of its own, and nothing stored before is
+touched. Readers take each key's rows from the newest change that has the key. A write that is
+stopped half way is repeated under the same number and replaces what the first try left, so no
+row is lost or counted twice, and the table grows by the batches, not by copies of itself.
+``compact_keyed_table`` writes the current rows as a new table once many changes have gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paddock.sources.sinks import replace_partitions, write_table
+from paddock.sources.sinks import write_table
 
-BUCKET = "key_bucket"
+CHANGE = "change"
 
 
 def _keys(key: str | list[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def with_bucket(df: DataFrame, key: str | list[str], buckets: int) -> DataFrame:
-    hashed = F.xxhash64(*[F.col(k) for k in _keys(key)])
-    return df.withColumn(BUCKET, F.pmod(hashed, F.lit(buckets)).cast("int"))
-
-
-def create_keyed_table(df: DataFrame, path: str, key: str | list[str], buckets: int) -> None:
-    """Write ``df`` as a keyed table of ``buckets`` hash buckets, replacing any previous copy."""
-    write_table(with_bucket(df, key, buckets), path, BUCKET)
+def create_keyed_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the first change of a new keyed table at ``path``."""
+    write_table(df, f"{path.rstrip('/')}/{CHANGE}=0")
 
 
 def create_empty_keyed_table(spark: SparkSession, schema: StructType, path: str) -> None:
-    """Start an empty keyed table at ``path`` for rows of ``schema`` (replacing any copy)."""
-    empty = spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0))
-    write_table(empty, path, BUCKET)
+    """Start an empty keyed table at ``path`` for rows of ``schema``."""
+    create_keyed_table(spark.createDataFrame([], schema), path)
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+def read_keyed_table(spark: SparkSession, path: str, key: str | list[str]) -> DataFrame:
+    """The current rows: for each key, those of the newest change that has it."""
+    newest = F.max(CHANGE).over(Window.partitionBy(*_keys(key)))
+    changes = spark.read.parquet(path)
+    return changes.withColumn("_newest", newest).where(F.col(CHANGE) == F.col("_newest")).drop("_newest", CHANGE)
 
 
 def upsert(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    key: str | list[str],
-    buckets: int,
-    staging_root: str,
-    one_row_per_key: bool = True,
+    batch: DataFrame, path: str, key: str | list[str], change: int | None = None, one_row_per_key: bool = True
 ) -> None:
     """Merge ``batch`` into the keyed table at ``path``: replace matching keys, insert new ones.
 
-    ``buckets`` must be the table's bucket count. ``staging_root`` is a fresh folder owned by
-    this run; the batch and the rewritten buckets are staged there, so the final swap reads
-    nothing from the folder it overwrites. With ``one_row_per_key=False`` the batch may carry
-    several rows per key, which together replace every stored row of that key.
+    ``change`` numbers the batch; a repeated number replaces that change, which makes a retry
+    safe. By default the batch comes after all stored changes. With ``one_row_per_key=False`` the
+    batch may carry several rows per key, which together replace every stored row of that key.
     """
-    keys = _keys(key)
     if one_row_per_key:
-        batch = batch.dropDuplicates(keys)
-    staged_batch = f"{staging_root.rstrip('/')}/batch"
-    staged_merge = f"{staging_root.rstrip('/')}/merged"
-    write_table(with_bucket(batch, keys, buckets), staged_batch)
-    fresh = spark.read.parquet(staged_batch)
-    current = spark.read.schema(fresh.schema).parquet(path)
-    touched = current.join(fresh.select(BUCKET).distinct(), BUCKET, "left_semi")
-    kept = touched.join(fresh.select(*keys).distinct(), keys, "left_anti")
-    write_table(kept.unionByName(fresh.select(*current.columns)), staged_merge, BUCKET)
-    replace_partitions(spark.read.parquet(staged_merge), path, BUCKET)
+        batch = batch.dropDuplicates(_keys(key))
+    if change is None:
+        change = (batch.sparkSession.read.parquet(path).agg(F.max(CHANGE)).first()[0] or 0) + 1
+    write_table(batch, f"{path.rstrip('/')}/{CHANGE}={change}")
+
+
+def compact_keyed_table(spark: SparkSession, path: str, key: str | list[str], new_path: str) -> None:
+    """Write the current rows of the table at ``path`` as a new keyed table at ``new_path``."""
+    create_keyed_table(read_keyed_table(spark, path, key), new_path)

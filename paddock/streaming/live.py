@@ -14,7 +14,6 @@ is idempotent, so a micro-batch replayed after a failure leaves the sink as it w
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -161,7 +160,6 @@ def upsert_sink(
     sink_path: str,
     checkpoint: str,
     keys: list[str],
-    buckets: int = 16,
     one_row_per_key: bool = True,
     available_now: bool = True,
     new_sink: bool = True,
@@ -170,21 +168,16 @@ def upsert_sink(
     """Start a query upserting each micro-batch of ``updates`` into a keyed table by ``keys``.
 
     ``new_sink`` starts an empty sink table first (a first run); a restart from the same
-    checkpoint passes ``False`` and keeps the sink. Staging folders live under the checkpoint
-    folder, one per batch id, so a replayed batch writes to its own fresh folder again.
-    ``state_partitions`` fixes the number of state-store partitions of a new query (it is kept
-    in the checkpoint); by default the session's shuffle partition count applies.
+    checkpoint passes ``False`` and keeps the sink. A sink belongs to one checkpoint: each batch
+    is stored under its own number, so a batch that is replayed after a stop replaces whatever
+    the first try left. ``state_partitions`` fixes the number of state-store partitions of a new
+    query (it is kept in the checkpoint); by default the session's shuffle partition count applies.
     """
     if new_sink:
         create_empty_keyed_table(updates.sparkSession, updates.schema, sink_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        upsert(
-            spark, batch, sink_path, keys, buckets,
-            f"{checkpoint.rstrip('/')}/staging/{batch_id}-{uuid.uuid4().hex[:8]}",
-            one_row_per_key=one_row_per_key,
-        )
+        upsert(batch, sink_path, keys, change=batch_id + 1, one_row_per_key=one_row_per_key)
 
     writer = (
         updates.writeStream.outputMode("update")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from paddock.operators import ingest as I
 from paddock.operators import laps
 from paddock.plans import jobs, pipeline, seasons
-from paddock.sources.keyed import create_keyed_table, read_keyed_table, upsert
+from paddock.sources.keyed import (
+    compact_keyed_table, create_empty_keyed_table, create_keyed_table, read_keyed_table, upsert,
+)
 from paddock.sources.raw import ARCHIVE_LAYOUT, RawArchive, read_raw
 from paddock.streaming import live
 from tests.compare import assert_same, duck
@@ -135,12 +137,26 @@ def test_upsert_updates_inserts_and_is_idempotent(spark):
     path = f"{root}/table"
     target = spark.createDataFrame([(1, 1.0), (2, 2.0), (4, 4.0)], "id bigint, v double")
     batch = spark.createDataFrame([(2, 20.0), (3, 30.0)], "id bigint, v double")
-    create_keyed_table(target, path, "id", 4)
-    upsert(spark, batch, path, "id", 4, f"{root}/s1")
-    first = sorted(map(tuple, read_keyed_table(spark, path).collect()))
+    create_keyed_table(target, path)
+    upsert(batch, path, "id")
+    first = sorted(map(tuple, read_keyed_table(spark, path, "id").collect()))
     assert first == [(1, 1.0), (2, 20.0), (3, 30.0), (4, 4.0)]
-    upsert(spark, batch, path, "id", 4, f"{root}/s2")
-    assert sorted(map(tuple, read_keyed_table(spark, path).collect())) == first
+    upsert(batch, path, "id")
+    assert sorted(map(tuple, read_keyed_table(spark, path, "id").collect())) == first
+    compact_keyed_table(spark, path, "id", f"{root}/compact")
+    assert sorted(map(tuple, read_keyed_table(spark, f"{root}/compact", "id").collect())) == first
+    assert not os.path.exists(f"{root}/compact/change=1")
+
+
+def test_a_batch_stopped_half_way_is_replaced_by_its_retry(spark):
+    path = f"{_fresh('retry')}/table"
+    create_empty_keyed_table(spark, spark.createDataFrame([], "id bigint, v double").schema, path)
+    assert read_keyed_table(spark, path, "id").count() == 0
+    upsert(spark.createDataFrame([(1, 1.0), (2, 2.0)], "id bigint, v double"), path, "id", change=1)
+    batch = spark.createDataFrame([(2, 20.0), (3, 30.0)], "id bigint, v double")
+    batch.limit(1).write.parquet(f"{path}/change=2")  # what a stopped write may leave
+    upsert(batch, path, "id", change=2)
+    assert sorted(map(tuple, read_keyed_table(spark, path, "id").collect())) == [(1, 1.0), (2, 20.0), (3, 30.0)]
 
 
 def _split_table(src: str, out_dir: str, parts: int) -> list[str]:
@@ -172,13 +188,13 @@ def test_streams_survive_a_restart_and_match_the_batch_answer(spark, sf_small, w
             live.append_sink(live.unique_laps(source), sink, checkpoint).awaitTermination()
         elif which == "positions":
             live.upsert_sink(live.latest_positions(source), sink, checkpoint, ["race_id", "driver_id"],
-                             buckets=4, new_sink=first).awaitTermination()
+                             new_sink=first).awaitTermination()
         elif which == "fastest":
-            live.upsert_sink(live.fastest_laps(source), sink, checkpoint, ["race_id"], buckets=4,
+            live.upsert_sink(live.fastest_laps(source), sink, checkpoint, ["race_id"],
                              one_row_per_key=False, new_sink=first).awaitTermination()
         else:
             live.upsert_sink(live.pit_counts(source), sink, checkpoint, ["race_id", "driver_id"],
-                             buckets=4, new_sink=first).awaitTermination()
+                             new_sink=first).awaitTermination()
 
     for path in staged[:2]:
         os.link(path, f"{feed}/{os.path.basename(path)}")
@@ -191,7 +207,7 @@ def test_streams_survive_a_restart_and_match_the_batch_answer(spark, sf_small, w
         got = spark.read.parquet(sink)
         sql = laps.DEDUPE_LAP_TIMES_SQL
     else:
-        got = read_keyed_table(spark, sink)
+        got = read_keyed_table(spark, sink, ["race_id"] if which == "fastest" else ["race_id", "driver_id"])
         sql = {"positions": live.LIVE_POSITIONS_SQL, "fastest": laps.FASTEST_LAP_PER_RACE_SQL,
                "pits": live.LIVE_PIT_COUNTS_SQL}[which]
     assert_same(got, duck(sf_small), sql)
