@@ -494,7 +494,7 @@ def finish_position_model(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def lap_time_forecast(spark: SparkSession, raw_root: str) -> DataFrame:
     a = _archive(spark, raw_root)
-    return models.lap_time_forecast(a.lap_times, a.pit_stops)
+    return models.lap_time_forecast(a.lap_times, a.pit_stops, a.races)
 
 
 def constructor_reliability(spark: SparkSession, raw_root: str) -> DataFrame:

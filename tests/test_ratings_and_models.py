@@ -235,13 +235,35 @@ def test_approximate_quantiles_within_rank_error(spark, root):
             assert lo - 0.01 * n <= exact <= hi + 0.01 * n
 
 
-def test_forecasts_use_only_earlier_information(spark, sf_small):
+def test_every_entry_is_predicted_better_than_by_the_grid(spark, sf_mid):
+    a = RawArchive(spark, sf_mid)
+    predicted = models.finish_position_model(a.results, a.qualifying, a.races).toPandas()
+    dated = a.races.where("date is not null").select("raceId", "year")
+    entries = a.results.dropDuplicates(["resultId"]).where("driverId is not null").join(dated, "raceId")
+    first = entries.agg({"year": "min"}).first()[0]
+    assert len(predicted) == entries.where(entries["year"] > first).count()
+    assert (predicted["grid"] < 1).any()
+    last = predicted.groupby("race_id")["actual_order"].transform("count")
+    slot = predicted["grid"].where(predicted["grid"] >= 1, last)  # from the pit lane: behind the grid
+    error = (predicted["predicted_order"] - predicted["actual_order"]).abs().mean()
+    assert error < (slot - predicted["actual_order"]).abs().mean()
+
+
+def test_next_laps_are_forecast_better_than_by_the_last_lap(spark, sf_small):
     a = RawArchive(spark, sf_small)
-    pred = models.finish_position_model(a.results, a.qualifying, a.races)
-    first_season = pred.agg({"race_year": "min"}).first()[0]
-    seasons = sorted(r[0] for r in a.races.select("year").distinct().collect() if r[0] is not None)
-    assert first_season > seasons[0]
-    laps = models.lap_time_forecast(a.lap_times, a.pit_stops)
-    assert laps.where("forecast_ms IS NULL").count() == 0
-    errors = {r.held_out: r.mae_ms for r in models.forecast_error(laps).collect()}
-    assert set(errors) <= {True, False} and all(e >= 0 for e in errors.values())
+    forecasts = models.lap_time_forecast(a.lap_times, a.pit_stops, a.races)
+    error = models.forecast_error(forecasts).first()
+    assert error.mae_ms < 0.9 * error.repeat_mae_ms
+    assert forecasts.where("forecast_ms is null").count() == 0
+    drivers = a.lap_times.select("raceId", "driverId").distinct().count()
+    latest = a.lap_times.groupBy("raceId", "driverId").agg({"lap": "max"}).toDF("race_id", "driver_id", "last")
+    assert forecasts.join(latest, ["race_id", "driver_id"]).where("lap = last + 1 and milliseconds is null").count() == drivers
+
+
+def test_forecasts_ignore_later_seasons(spark, sf_small):
+    a = RawArchive(spark, sf_small)
+    year = 2010
+    early = a.races.where(f"year <= {year}")
+    laps = a.lap_times.join(early, "raceId", "left_semi")
+    whole = models.lap_time_forecast(a.lap_times, a.pit_stops, a.races).where(f"race_year <= {year}")
+    assert whole.exceptAll(models.lap_time_forecast(laps, a.pit_stops, early)).count() == 0
