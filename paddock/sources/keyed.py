@@ -9,7 +9,7 @@ row is lost or counted twice, and the table grows by the batches, not by copies
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,10 +33,15 @@ def create_empty_keyed_table(spark: SparkSession, schema: StructType, path: str)
 
 
 def read_keyed_table(spark: SparkSession, path: str, key: str | list[str]) -> DataFrame:
-    """The current rows: for each key, those of the newest change that has it."""
-    newest = F.max(CHANGE).over(Window.partitionBy(*_keys(key)))
+    """The current rows: for each key (NULL included), those of the newest change that has it.
+
+    Only keys are aggregated, so a key with very many rows never gathers in one task.
+    """
+    keys = _keys(key)
     changes = spark.read.parquet(path)
-    return changes.withColumn("_newest", newest).where(F.col(CHANGE) == F.col("_newest")).drop("_newest", CHANGE)
+    newest = changes.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(CHANGE).alias("_newest"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return changes.join(newest, [*same, F.col(CHANGE) == F.col("_newest")], "left_semi").drop(CHANGE)
 
 
 def upsert(
