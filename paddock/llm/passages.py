@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.wordarrays import mix, split_words, text_slices, window_hashes, word_hashes
 
-POSTED = "passage long, doc_id long, at int, lowest long, several boolean"
+POSTED = "passage long, doc_id long, at int, more array<int>, lowest long, several boolean"
 SLICE_BYTES = 8 << 20
 
 
@@ -42,18 +42,19 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     half = (window + 1) // 2
     same = Window.partitionBy("passage")
+    places = F.concat(F.collect_list("at"), F.flatten(F.collect_list("more"))).alias("found")
 
     posted = texts.mapInArrow(_post_halves(half, window), POSTED)
     survivors = (
         posted.withColumn("elsewhere", (F.min("doc_id").over(same) < F.max("doc_id").over(same)))
         .where("several or elsewhere")
-        .groupBy("doc_id").agg(F.collect_list("at").alias("found"))
+        .groupBy("doc_id").agg(places)
     )
     extended = texts.join(survivors, "doc_id", "left").mapInArrow(_post_extended(half, window), POSTED)
     repeated = (
         extended.withColumn("lowest", F.min("lowest").over(same))
         .where("lowest < doc_id")
-        .groupBy("doc_id").agg(F.collect_list("at").alias("found"))
+        .groupBy("doc_id").agg(places)
     )
     return texts.join(repeated, "doc_id", "left").mapInArrow(
         _cut(window), "doc_id long, n_words long, n_removed long, kept_text string"
@@ -72,9 +73,9 @@ def _smallest_inside(hashes: np.ndarray, text: np.ndarray, inner: int) -> tuple[
 
 def _post(hashes: np.ndarray, docs: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
     """Rows for ``POSTED``, in the order given. Of the documents in this slice that share a
-    passage, the lowest posts it under its fingerprint; the others' rows already carry the
-    answer and go out under a value of their document's own."""
-    order = np.lexsort((docs, hashes))
+    passage, the lowest posts it under its fingerprint, once for all places in its text; the
+    others' rows already carry the answer and go out under a value of their document's own."""
+    order = np.lexsort((docs, hashes))  # stable: places in one document stay in order
     sorted_hashes, sorted_docs = hashes[order], docs[order]
     new = np.ones(len(order), dtype=bool)
     new[1:] = sorted_hashes[1:] != sorted_hashes[:-1]
@@ -84,11 +85,23 @@ def _post(hashes: np.ndarray, docs: np.ndarray, at: np.ndarray) -> pa.RecordBatc
     lowest[order] = np.repeat(sorted_docs[begins], sizes)
     several[order] = np.repeat(sorted_docs[begins + sizes - 1] > sorted_docs[begins], sizes)
     known = docs > lowest
-    passage = np.where(known, mix(docs.view(np.uint64)), hashes)
+
+    new[1:] |= sorted_docs[1:] != sorted_docs[:-1]
+    first_place = np.empty(len(order), dtype=np.int64)
+    first_place[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    posted = known | (first_place == np.arange(len(order)))
+    again = np.flatnonzero(~posted)
+    again = again[np.argsort(first_place[again], kind="stable")]
+    counts = np.bincount(first_place[again], minlength=len(order))[posted]
+    more = pa.ListArray.from_arrays(
+        pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(at[again].astype(np.int32)),
+        mask=pa.array(counts == 0),
+    )
+    passage = np.where(known, mix(docs.view(np.uint64)), hashes)[posted]
     return pa.RecordBatch.from_arrays(
-        [pa.array(passage.view(np.int64)), pa.array(docs), pa.array(at.astype(np.int32)),
-         pa.array(np.where(known, np.iinfo(np.int64).min, lowest)), pa.array(several)],
-        names=["passage", "doc_id", "at", "lowest", "several"],
+        [pa.array(passage.view(np.int64)), pa.array(docs[posted]), pa.array(at[posted].astype(np.int32)), more,
+         pa.array(np.where(known, np.iinfo(np.int64).min, lowest)[posted]), pa.array(several[posted])],
+        names=["passage", "doc_id", "at", "more", "lowest", "several"],
     )
 
 
