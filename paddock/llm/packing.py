@@ -27,6 +27,7 @@ from paddock.llm.wordarrays import text_slices
 from paddock.tuning import partitions_for
 
 END_ID = 1
+ROWS_PER_GROUP = 20_000
 MOST_PADDING = 0.02
 SHORT_PIECE = 64
 
@@ -64,7 +65,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, k
         .mapInArrow(_cut(tokenizer_file, capacity, keep_ids), schema),
         "pieces",
     )
-    placed = pieces.withColumn("worker", F.pmod(F.xxhash64("doc_id", "start"), F.lit(partitions_for(pieces.count()))))
+    placed = pieces.withColumn("worker", F.pmod(F.xxhash64("doc_id", "start"), F.lit(partitions_for(pieces.count(), ROWS_PER_GROUP))))
     earlier = Window.partitionBy("class").orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)
     shifts = placed.groupBy("class", "worker").agg(F.count(F.lit(1)).alias("n")).select(
         "class", "worker",
