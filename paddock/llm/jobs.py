@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import languages, nearest, packing, passages, quality_rules
+from paddock.llm import languages, nearest, packing, passages, pieces, quality_rules
 from paddock.llm import near_duplicates as near
 from paddock.llm import secrets, toxicity
 
@@ -85,3 +85,14 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet")
     return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), neighbours=20)
+
+
+def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, as a count and a checksum, with a digest of the text
+    decoded from them; ``tokenizers`` as for ``packed_documents``."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    return pieces.decode_documents(pieces.encode_documents(docs, model), model).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_ids"), F.crc32("ids").alias("ids_crc32"),
+        F.length("text").cast("long").alias("n_chars"), F.sha2("text", 256).alias("text_sha256"),
+    )
