@@ -65,7 +65,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, k
         .mapInArrow(_cut(tokenizer_file, capacity, keep_ids), schema),
         "pieces",
     )
-    placed = pieces.withColumn("worker", F.pmod(F.xxhash64("doc_id", "start"), F.lit(partitions_for(pieces.count(), ROWS_PER_GROUP))))
+    workers = partitions_for(pieces.count(), ROWS_PER_GROUP)
+    placed = pieces.withColumn("worker", F.pmod(F.xxhash64("doc_id", "start"), F.lit(workers)))
     earlier = Window.partitionBy("class").orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)
     shifts = placed.groupBy("class", "worker").agg(F.count(F.lit(1)).alias("n")).select(
         "class", "worker",

@@ -89,7 +89,8 @@ def train_toxicity_model(
     characters = character_model(docs)
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     share = round(1_000_000 * min(1.0, sample_rows / max(labels.count(), 1)))
-    sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).limit(sample_rows)
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share
+    sample = labels.where(drawn).orderBy("doc_id", "toxic").limit(sample_rows)
     shared = docs.sparkSession.sparkContext.broadcast(characters)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
