@@ -177,7 +177,8 @@ def _predict(shared) -> Callable:
                     known.add(set().union(*texts))
                 names, scores = [], []
                 for words in texts:
-                    if not words or not model.languages:
+                    # Words may also hold numerals such as one half, which are no letters.
+                    if not model.languages or not any(c.isalpha() for word in words for c in word):
                         names.append("und")
                         scores.append(0.0)
                         continue

@@ -20,10 +20,10 @@ def test_held_out_texts_are_recognised(spark):
 
 
 def test_texts_without_letters_are_undetermined(spark):
-    rows = [(i, text, "aa", None, 1) for i, text in enumerate([*ODD_TEXTS, "12 + 3", "_ 4"])]
+    rows = [(i, text, "aa", None, 1) for i, text in enumerate([*ODD_TEXTS, "12 + 3", "_ 4", "½ ²"])]
     model = train_language_model(frame(spark, rows))
     found = {r.doc_id: r.lang_pred for r in identify_languages(frame(spark, rows), model).collect()}
-    assert {rows[i][1] for i, lang in found.items() if lang == "und"} == {None, "", " \n\t ", "12 + 3", "_ 4"}
+    assert {rows[i][1] for i, lang in found.items() if lang == "und"} == {None, "", " \n\t ", "12 + 3", "_ 4", "½ ²"}
     nothing = train_language_model(empty(spark))
     assert {tuple(r)[1:] for r in identify_languages(frame(spark, rows), nothing).collect()} == {("und", 0.0)}
     assert identify_languages(empty(spark), model).count() == 0
