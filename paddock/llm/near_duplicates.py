@@ -8,6 +8,11 @@ sets. A text can resemble a member of its bucket without resembling the hub; the
 whose members are still in different components elect another hub, and this is repeated until a
 whole turn confirms no link.
 
+That merges large groups cheaply but proves nothing about the pairs without a hub. So the members
+of buckets with several components left are finally compared by their rarest shingles: two sets
+that are similar enough share one of the first few in any fixed order, and with the rare ones in
+front few other pairs do. Every pair that does is confirmed, whatever the size of its bucket.
+
 Texts with equal shingle sets are linked through the set's fingerprint and enter the buckets as
 one, so a huge group of copies costs as much as a single text.
 """
@@ -28,6 +33,7 @@ from paddock.llm.storing import stored
 from paddock.llm.wordarrays import mix, text_slices
 
 SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+SLOT_BITS = 22
 
 
 def near_duplicates(
@@ -110,10 +116,7 @@ def _linked(texts: DataFrame, members: DataFrame, width: int, percent: int) -> D
     texts = stored(texts.join(wanted, "doc_id", "left_semi"), "candidate-texts")
     labels = None
     for turn in count():
-        placed = members.withColumn("component", F.col("doc")) if labels is None else (
-            members.join(labels, "doc", "left")
-            .withColumn("component", F.coalesce("component", "doc"))
-        )
+        placed = _placed(members, labels)
         order = F.col("doc") if turn == 0 else F.xxhash64("key", "doc", F.lit(turn))
         hubs = placed.groupBy("key").agg(
             F.min(F.struct(order.alias("order"), "doc", "n", "component")).alias("hub"),
@@ -129,19 +132,111 @@ def _linked(texts: DataFrame, members: DataFrame, width: int, percent: int) -> D
         )
         links = stored(_confirmed(pairs, texts, width, percent), "confirmed")
         if links.isEmpty():
-            return labels if labels is not None else members.select("doc", F.col("doc").alias("component"))
-        merged = connected_components(links)
-        if labels is None:
-            labels = merged.withColumnRenamed("node", "doc")
-        else:
-            known = labels.union(
-                merged.join(labels, F.col("node") == F.col("doc"), "left_anti").select("node", "node")
-            )
-            labels = stored(
-                known.join(merged.toDF("component", "onto"), "component", "left")
-                .select("doc", F.coalesce("onto", "component").alias("component")),
-                "labels",
-            )
+            break
+        labels = _relabelled(labels, links)
+    pairs = _pairs_by_rare_shingles(_unsettled(_placed(members, labels)), texts, width, percent)
+    return _relabelled(labels, stored(_confirmed(pairs, texts, width, percent), "confirmed"))
+
+
+def _placed(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Bucket members with the component that each is in so far."""
+    if labels is None:
+        return members.withColumn("component", F.col("doc"))
+    return members.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+
+
+def _relabelled(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``labels`` after joining the components that ``links`` connects."""
+    merged = connected_components(links)
+    if labels is None:
+        return merged.toDF("doc", "component")
+    known = labels.union(
+        merged.join(labels, F.col("node") == F.col("doc"), "left_anti").select("node", "node")
+    )
+    return stored(
+        known.join(merged.toDF("component", "onto"), "component", "left")
+        .select("doc", F.coalesce("onto", "component").alias("component")),
+        "labels",
+    )
+
+
+def _unsettled(placed: DataFrame) -> DataFrame:
+    """``doc`` and ``component`` of the texts that may have an unchecked link within a bucket.
+
+    The smallest doc of a bucket was its first hub and has been compared with all others.
+    """
+    others = placed.join(placed.groupBy("key").agg(F.min("doc").alias("hub")), "key").where("doc <> hub")
+    several = others.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return stored(
+        others.join(several.where("low < high"), "key", "left_semi").select("doc", "component").distinct(), "unsettled"
+    )
+
+
+def _pairs_by_rare_shingles(unsettled: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """All pairs of ``unsettled`` texts in different components that can be similar enough.
+
+    Each set is put in one order, rare shingles first. If the first shingle that two sets share
+    has ``rest`` shingles from it on in one of them, they share ``rest`` at most; a shingle from
+    which on too few are left for a link is not posted.
+    """
+    chosen = texts.join(unsettled, texts["doc_id"] == unsettled["doc"]).select("doc", "component", "text")
+    found = chosen.select("text").mapInArrow(_tally(width), "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    found = found.toArrow()
+    frequency = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+    frequency[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(frequency)
+    posts = stored(
+        chosen.mapInArrow(_post(shared, width, percent), "shingle long, doc long, component long, n long, rest long"),
+        "rare-shingles",
+    )
+    # At least percent / (100 + percent) of both sizes together must be shared, so of the smaller
+    # set even fewer shingles need posting.
+    small = posts.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("n")).toDF(
+        "shingle", "a", "group_a", "n_a", "rest_a"
+    )
+    large = posts.toDF("shingle", "b", "group_b", "n_b", "rest_b")
+    return small.join(large, "shingle").where(
+        (F.col("group_a") != F.col("group_b"))
+        & ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))))
+        & (100 * F.col("n_a") >= percent * F.col("n_b"))
+        & ((100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("n_a") + F.col("n_b")))
+    ).select("a", "b", "group_a", "group_b").distinct()
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _tally(width: int) -> Callable:
+    """How many texts hold the shingles of each slot. Shingles that share a slot only look more
+    frequent than they are, which costs time but no pair."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+        for batch in batches:
+            for part in text_slices(batch):
+                np.add.at(total, _slots(shingle_sets(part.column("text"), width)[0]), 1)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(total[slots])], names=["slot", "n"])
+    return tally
+
+
+def _post(shared, width: int, percent: int) -> Callable:
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = shared.value
+        for batch in batches:
+            for part in text_slices(batch):
+                shingles, first = shingle_sets(part.column("text"), width)
+                size = np.diff(first)
+                owner = np.repeat(np.arange(len(part)), size)
+                shingles = shingles[np.lexsort((shingles, frequency[_slots(shingles)], owner))]
+                n, rest = size[owner], first[1:][owner] - np.arange(len(owner))
+                early = 100 * rest >= percent * n
+                rows = pa.array(owner[early])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(shingles[early].view(np.int64)), part.column("doc").take(rows),
+                    part.column("component").take(rows), pa.array(n[early]), pa.array(rest[early]),
+                ], names=["shingle", "doc", "component", "n", "rest"])
+    return post
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:

@@ -41,6 +41,25 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert near_duplicates(empty(spark)).count() == 0
 
 
+def test_pairs_within_a_large_group_on_one_template(spark):
+    """Made-up texts, all 80 percent alike; each is 86 percent like one other."""
+    template = " ".join(f"t{i}" for i in range(178))
+    rows = []
+    for i in range(1000):
+        shared, own = (" ".join(f"{kind}{j}" for j in range(n)) for kind, n in ((f"p{i // 2}x", 7), (f"o{i}x", 15)))
+        rows.append((i, f"{template} {shared} {own}", None, None, 1))
+    found = near_duplicates(frame(spark, rows), shingle_words=1, min_percent=85).collect()
+    assert len(found) == 1000
+    assert sum(r.component_id != r.doc_id // 2 * 2 for r in found) == 0
+
+
+def test_rows_stay_single_without_any_link(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join(words + [f"own{i}x{j}" for j in range(15)]), None, None, 1) for i in range(5)]
+    found = near_duplicates(frame(spark, rows), shingle_words=1, min_percent=85).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(i, i) for i in range(5)]
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 900)], "a long, b long")
     found = {tuple(r) for r in connected_components(links).collect()}
