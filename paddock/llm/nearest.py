@@ -6,6 +6,10 @@ by how far the query lies on their side, and the best branches' leaves are searc
 they are spread over the trees. The vectors in those leaves are ranked by their exact inner
 products in double precision.
 
+How many leaves that takes depends on the collection: the more vectors and the less structure, the
+more leaves. So a bounded sample of the queries is first compared with every vector, which tells
+after how many leaves the search comes upon their true neighbours.
+
 The trees are fitted on a bounded sample, but every vector is in a leaf of every tree. Each leaf
 is one task's work, with its queries in blocks. Equal vectors have equal products, so of each
 distinct vector only as many copies enter as a result can hold.
@@ -102,6 +106,8 @@ def nearest_neighbours(
     visits: int = 110,
     leaf_rows: int = 1000,
     sample_rows: int = 20_000,
+    recall: float = 0.92,
+    sample_queries: int = 128,
 ) -> DataFrame:
     """For each row of ``queries``, the rows of ``vectors`` with the largest inner products.
 
@@ -112,8 +118,9 @@ def nearest_neighbours(
     that share a vec_id the one with the smallest vector counts.
 
     ``trees`` trees of 64 leaves or more (``leaf_rows`` vectors each, as far as ``sample_rows``
-    sampled vectors can place the splits) are searched in ``visits`` leaves per query. More
-    visits find more of the true neighbours.
+    sampled vectors can place the splits) are searched in at least ``visits`` leaves per query, and
+    in as many as it takes to find the share ``recall`` of the true neighbours of
+    ``sample_queries`` queries. The default leaves room for the sample's error above 0.9.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).agg(
@@ -129,11 +136,13 @@ def nearest_neighbours(
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share).orderBy("vec_id").limit(sample_rows)
     sample = _matrix(sample.select("embedding").toArrow().column("embedding"), length)
     depth = int(np.log2(max(min(max(64, n / leaf_rows), len(sample) / 4), 1)))
-    forest = queries.sparkSession.sparkContext.broadcast(fit_forest(sample, float(np.sqrt(longest)), trees, depth))
+    fitted = fit_forest(sample, float(np.sqrt(longest)), trees, depth)
+    forest = queries.sparkSession.sparkContext.broadcast(fitted)
 
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     members = vectors.withColumn("copy", copy).where(F.col("copy") <= neighbours + 1).drop("copy")
     asked = stored(queries.groupBy("embedding").agg(F.min("vec_id").alias("key")), "asked")
+    visits = max(visits, _visits_needed(fitted, vectors, asked, length, neighbours, recall, sample_queries))
     kind = "leaf int, id long, embedding array<float>"
     placed = members.select(F.col("vec_id").alias("id"), "embedding").mapInArrow(
         _route(length, lambda found: forest.value.leaf_of(found)), kind
@@ -156,6 +165,57 @@ def nearest_neighbours(
     )
 
 
+def _visits_needed(
+    forest: Forest, vectors: DataFrame, asked: DataFrame, length: int, neighbours: int, recall: float, sample_queries: int
+) -> int:
+    """After how many leaves the share ``recall`` of the sampled queries' true neighbours is found."""
+    sample = asked.orderBy(F.xxhash64("key"), "key").limit(sample_queries).toArrow()
+    if not len(sample):
+        return 0
+    keys, queries = sample.column("key").to_numpy(), _matrix(sample.column("embedding"), length)
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    near = (
+        vectors.select("vec_id", "embedding")
+        .mapInArrow(_nearest_of_all(keys, queries, neighbours), "query int, vec_id long, score double, embedding array<double>")
+        .withColumn("place", F.row_number().over(best)).where(F.col("place") <= neighbours)
+        .select("query", "embedding").toArrow()
+    )
+    if not len(near):
+        return 0
+    of_query, leaves = near.column("query").to_numpy(), forest.leaf_of(_matrix(near.column("embedding"), length))
+    every = len(forest.limits) * forest.leaves
+    needed, turn = [], np.zeros(every, dtype=np.int64)
+    for i, query in enumerate(queries):
+        turn[forest.search(query, every)] = np.arange(1, every + 1)
+        needed.append(turn[leaves[of_query == i]].min(axis=1))
+    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+
+
+def _nearest_of_all(keys: np.ndarray, queries: np.ndarray, wanted: int) -> Callable:
+    """The best ``wanted`` vectors of each partition for every query."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, length = queries.shape
+        scores, ids = np.full((n, wanted), -np.inf), np.zeros((n, wanted), dtype=np.int64)
+        near = np.zeros((n, wanted, length))
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                vectors, own = _matrix(part.column("embedding"), length), part.column("vec_id").to_numpy()
+                products = np.where(keys[:, None] == own, -np.inf, queries @ vectors.T)
+                joined = np.hstack([scores, products])
+                top = np.argpartition(-joined, wanted - 1, axis=1)[:, :wanted]
+                scores = np.take_along_axis(joined, top, axis=1)
+                new, old = top >= wanted, np.minimum(top, wanted - 1)
+                ids, near = np.take_along_axis(ids, old, axis=1), np.take_along_axis(near, old[:, :, None], axis=1)
+                ids[new], near[new] = own[top[new] - wanted], vectors[top[new] - wanted]
+        query, place = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(query.astype(np.int32)), pa.array(ids[query, place]), pa.array(scores[query, place]),
+            pa.array(list(near[query, place]), pa.list_(pa.float64())),
+        ], names=["query", "vec_id", "score", "embedding"])
+    return search
+
+
 def _squared(column: str):
     return F.aggregate(column, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
 

@@ -40,6 +40,14 @@ def test_recall_and_order(spark):
     assert copies == [40, *range(2001, 2000 + len(copies))] and len(copies) > 5
 
 
+def test_recall_with_many_leaves(spark):
+    vectors = dict(enumerate(np.random.default_rng(16).normal(size=(6000, 32)).tolist()))
+    df = spark.createDataFrame(list(vectors.items()), COLUMNS).repartition(4)
+    found = _found(nearest_neighbours(df, df.where("vec_id % 20 = 0"), neighbours=10, leaf_rows=5))
+    hits = sum(len({i for _, i, _ in near} & {i for _, i in _exact(vectors, q, 10)}) for q, near in found.items())
+    assert len(found) == 300 and hits / 3000 >= 0.9
+
+
 def test_few_and_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [2.0, 1.0]), (3, None), (4, [0.0, 0.0]), (5, [1.0, None]),
