@@ -1,7 +1,7 @@
 """Runnable jobs over the stored corpus tables: one function of (spark, root) each.
 
-``root`` holds ``documents.parquet``, ``embeddings.parquet``, ``labels.parquet`` and
-``conversations.parquet``. Every job reads its whole table and returns its whole result.
+``root`` holds ``documents.parquet``, ``embeddings.parquet``, ``labels.parquet``,
+``benchmark.parquet`` and ``conversations.parquet``. Every job reads its whole table and returns its whole result.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import languages, nearest, packing, passages, pieces, quality_rules
+from paddock.llm import byte_pairs, languages, nearest, packing, passages, pieces, quality_rules, ranked_search
 from paddock.llm import near_duplicates as near
 from paddock.llm import secrets, toxicity
 
@@ -96,3 +96,21 @@ def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = N
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_ids"), F.crc32("ids").alias("ids_crc32"),
         F.length("text").cast("long").alias("n_chars"), F.sha2("text", 256).alias("text_sha256"),
     )
+
+
+def byte_pair_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level BPE ids of every document, as a count and a digest, with a digest of the text
+    decoded from them; ``tokenizers`` as for ``packed_documents``."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    file = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    return byte_pairs.decode_documents(byte_pairs.encode_documents(docs, file), file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 best documents for each item of ``benchmark.parquet``, by the terms they share."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return ranked_search.ranked_search(docs, spark.read.parquet(f"{root}/benchmark.parquet"), results=50)
