@@ -1,8 +1,8 @@
-"""Pit stops: per-driver summaries and pit-crew speed per team and season."""
+"""Pit stops: per-driver summaries, pit-crew speed, what strategies brought, and undercuts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import whole_number
@@ -105,3 +105,61 @@ SELECT circuitId AS circuit_id, coalesce(stops, 0) AS stops, count(*) AS finishe
        avg(grid - finish) FILTER (grid >= 1) AS mean_gained
 FROM finish LEFT JOIN made USING (raceId, driverId) GROUP BY ALL
 """
+
+
+def undercut_attempts(lap_times: DataFrame, pit_stops: DataFrame, within: int = 3) -> DataFrame:
+    """Stops made one to ``within`` laps before the car directly ahead stopped, and their outcome.
+
+    The rival of a driver who stops on lap L is whoever is exactly one place ahead on lap L - 1; it is
+    an attempt if the rival's first stop from L on comes on one of the ``within`` laps after L.
+    ``won`` tells whether the driver is ahead on the lap after the rival's stop (NULL if either has no
+    position there). Several stops on a lap count once.
+
+    Laps and stops are shuffled together once, by race. Every lap then looks along its driver's own
+    race for the next stop and the positions after it, and along its lap for the car ahead, so nothing
+    is joined and no group is larger than a race.
+    """
+    lap = F.col("lap")
+    rows = (
+        lap_times.select("raceId", "driverId", "lap", "position", F.lit(False).alias("is_stop"))
+        .unionByName(pit_stops.select("raceId", "driverId", "lap", F.lit(None).cast("int").alias("position"),
+                                      F.lit(True).alias("is_stop")))
+        .repartition("raceId").dropDuplicates(["raceId", "driverId", "lap", "is_stop"])
+    )
+    own_race = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    later = own_race.rangeBetween(1, Window.unboundedFollowing)
+    # The lap after the rival's stop comes three laps after L - 1 at the earliest.
+    after = F.array(*[F.max("position").over(own_race.rangeBetween(n, n)) for n in range(3, within + 3)])
+    ahead = Window.partitionBy("raceId", "lap").orderBy("position").rangeBetween(-1, -1)
+    laps = (
+        rows.withColumn("next_stop", F.min(F.when(F.col("is_stop"), lap)).over(later)).withColumn("after", after)
+        .where(~F.col("is_stop") & F.col("position").isNotNull())
+        .withColumn("rivals", F.collect_list(F.struct("driverId", "next_stop", "after")).over(ahead))
+        .where(F.col("next_stop") == lap + 1)
+        .select("raceId", "driverId", F.col("next_stop").alias("lap"), "after", F.explode("rivals").alias("rival"))
+    )
+    laps_later = (F.col("rival.next_stop") - lap).cast("int")
+    return laps.where(laps_later.between(1, within)).select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
+        F.col("rival.driverId").alias("rival_id"), F.col("rival.next_stop").alias("rival_lap"),
+        (F.get("after", laps_later - 1) < F.get("rival.after", laps_later - 1)).alias("won"),
+    )
+
+
+UNDERCUT_ATTEMPTS_SQL = """
+WITH laps AS (SELECT DISTINCT raceId, driverId, lap, position FROM lap_times),
+stops AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops),
+duels AS (
+  SELECT s.raceId, s.driverId, s.lap, r.driverId AS rival_id,
+         (SELECT min(n.lap) FROM stops n
+          WHERE n.raceId = s.raceId AND n.driverId = r.driverId AND n.lap >= s.lap) AS rival_lap
+  FROM stops s
+  JOIN laps d ON d.raceId = s.raceId AND d.driverId = s.driverId AND d.lap = s.lap - 1
+  JOIN laps r ON r.raceId = s.raceId AND r.lap = s.lap - 1 AND r.position = d.position - 1)
+SELECT u.raceId AS race_id, u.driverId AS driver_id, u.lap, u.rival_id, u.rival_lap,
+       a.position < b.position AS won
+FROM duels u
+LEFT JOIN laps a ON a.raceId = u.raceId AND a.driverId = u.driverId AND a.lap = u.rival_lap + 1
+LEFT JOIN laps b ON b.raceId = u.raceId AND b.driverId = u.rival_id AND b.lap = u.rival_lap + 1
+WHERE u.rival_lap - u.lap BETWEEN 1 AND 3
+"""

@@ -1,4 +1,4 @@
-"""Driver ratings and networks: team-mate components, head-to-head PageRank and Elo.
+"""Driver ratings and networks: team-mate components and distances, head-to-head PageRank and Elo.
 
 These are iterative. Each iteration is a DataFrame job over one row per entry (or per driver),
 and the evolving state is cut from its lineage with a reliable ``checkpoint()`` into the
@@ -95,6 +95,80 @@ def _propagate_labels(steps: "_Steps", seats: DataFrame) -> DataFrame:
     return done
 
 
+# ---------------------------------------------------------------- distance over team-mates
+
+
+def driver_distance(results: DataFrame, champion: int = 1) -> DataFrame:
+    """The shortest chain of team-mates from every driver to ``champion``.
+
+    ``distance`` is the number of steps (NULL without a chain) and ``next_driver_id`` the smallest
+    driver id among the team-mates that are one step nearer. The search spreads from the champion
+    level by level, through cars (one team in one race): a level's cars are those of the drivers
+    reached last, and its drivers those of the cars that have no distance yet. So the work of a level
+    is that of its cars, and team-mates are never paired. Drivers are known by id; copies of a row
+    and rows without a driver change nothing.
+    """
+    seats = (
+        results.where(F.col("driverId").isNotNull()).select("driverId", "raceId", "constructorId").distinct()
+    )
+    spark = results.sparkSession
+    steps = _Steps(spark, "distance")
+    seats, (rows,) = steps.cut(seats, F.count(F.lit(1)))
+    with shuffle_partitions(spark, partitions_for(rows)):
+        return _spread(steps, seats, champion)
+
+
+def _spread(steps: "_Steps", seats: DataFrame, champion: int) -> DataFrame:
+    car = ["raceId", "constructorId"]
+    drivers = seats.select("driverId").distinct()
+    level = drivers.where(F.col("driverId") == champion)
+    reached, (found,) = steps.cut(level.withColumn("distance", F.lit(0)), F.count(F.lit(1)))
+    distance = 0
+    while found:
+        distance += 1
+        last = reached.where(F.col("distance") == distance - 1)
+        cars = seats.join(last, "driverId", "left_semi").select(*car).distinct()
+        level = (
+            seats.join(cars, car, "left_semi").select("driverId").distinct()
+            .join(reached, "driverId", "left_anti").withColumn("distance", F.lit(distance))
+        )
+        level, (found,) = steps.cut(level, F.count(F.lit(1)))
+        reached = reached.union(level)
+    # A car's drivers differ by one step at most, so the nearest of them is next for all others.
+    placed, _ = steps.cut(seats.join(reached, "driverId"))
+    nearest = placed.groupBy(*car).agg(F.min(F.struct("distance", "driverId")).alias("nearest"))
+    onward = (
+        placed.join(nearest, car).where(F.col("distance") > F.col("nearest.distance"))
+        .groupBy("driverId").agg(F.min("nearest.driverId").alias("next_driver_id"))
+    )
+    done, _ = steps.cut(
+        drivers.join(reached, "driverId", "left").join(onward, "driverId", "left")
+        .select(F.col("driverId").alias("driver_id"), F.col("distance").cast("int"), "next_driver_id")
+    )
+    return done
+
+
+DRIVER_DISTANCE_SQL = """
+WITH RECURSIVE seats AS (
+  SELECT DISTINCT driverId, raceId, constructorId FROM results WHERE driverId IS NOT NULL),
+drivers AS (SELECT DISTINCT driverId FROM seats),
+mates AS (
+  SELECT DISTINCT a.driverId AS a, b.driverId AS b
+  FROM seats a JOIN seats b USING (raceId, constructorId) WHERE a.driverId <> b.driverId),
+walks AS (
+  SELECT driverId, 0 AS steps FROM drivers WHERE driverId = 1
+  UNION
+  SELECT b, steps + 1 FROM walks JOIN mates ON a = driverId
+  WHERE steps < (SELECT count(*) FROM drivers)),
+reached AS (SELECT driverId, min(steps) AS distance FROM walks GROUP BY driverId)
+SELECT d.driverId AS driver_id, r.distance, min(m.b) AS next_driver_id
+FROM drivers d
+LEFT JOIN reached r ON r.driverId = d.driverId
+LEFT JOIN (mates m JOIN reached n ON n.driverId = m.b) ON m.a = d.driverId AND n.distance = r.distance - 1
+GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------- head-to-head PageRank
 
 

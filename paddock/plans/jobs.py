@@ -299,6 +299,11 @@ def pit_stop_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     return pits.pit_stop_summary(_archive(spark, raw_root).pit_stops)
 
 
+def undercut_attempts(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return pits.undercut_attempts(a.lap_times, a.pit_stops)
+
+
 def pit_crew_performance(spark: SparkSession, raw_root: str) -> DataFrame:
     a = _archive(spark, raw_root)
     return pits.pit_crew_performance(a.pit_stops, a.results, a.races)
@@ -452,6 +457,16 @@ def live_pit_counts_stream(spark: SparkSession, raw_root: str) -> DataFrame:
     )
 
 
+def live_stints(spark: SparkSession, raw_root: str) -> DataFrame:
+    run = new_run_folder(spark, "live-stints")
+    live.stints_sink(
+        live.lap_stream(spark, live.table_files(raw_root, "lap_times")),
+        live.pit_stream(spark, live.table_files(raw_root, "pit_stops")), run, f"{run}/checkpoint",
+        state_partitions=live.state_partitions_for(_archive(spark, raw_root).lap_times),
+    ).awaitTermination()
+    return read_keyed_table(spark, f"{run}/stints", live.STINT_KEY)
+
+
 def stream_lap_dedupe(spark: SparkSession, raw_root: str) -> DataFrame:
     run = new_run_folder(spark, "lap-feed")
     laps_in = live.lap_stream(spark, live.table_files(raw_root, "lap_times"))
@@ -469,6 +484,10 @@ def teammate_components(spark: SparkSession, raw_root: str) -> DataFrame:
     return ratings.teammate_components(_archive(spark, raw_root).results)
 
 
+def driver_distance(spark: SparkSession, raw_root: str) -> DataFrame:
+    return ratings.driver_distance(_archive(spark, raw_root).results)
+
+
 def head_to_head_pagerank(spark: SparkSession, raw_root: str) -> DataFrame:
     return ratings.head_to_head_pagerank(_archive(spark, raw_root).results)
 
@@ -553,3 +572,8 @@ def pre_race_form(spark: SparkSession, raw_root: str) -> DataFrame:
 def title_odds(spark: SparkSession, raw_root: str) -> DataFrame:
     a = _archive(spark, raw_root)
     return outlook.title_odds(a.results, a.races)
+
+
+def title_decided(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return outlook.title_decided(a.results, a.races, spark.read.parquet(f"{raw_root}/points_scales.parquet"))

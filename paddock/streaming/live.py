@@ -1,4 +1,4 @@
-"""Live timing on Structured Streaming: positions, fastest laps, pit counts and a clean lap feed.
+"""Live timing on Structured Streaming: positions, fastest laps, pit counts, stints and a clean lap feed.
 
 Lap and pit-stop rows arrive as files in a folder (or matching a glob), in stored order; late
 and repeated rows arrive like any other. Each job keeps its per-key state in Spark's state
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from paddock.sources.keyed import create_empty_keyed_table, upsert
+from paddock.operators.laps import stints
+from paddock.sources.keyed import CHANGE, create_empty_keyed_table, upsert
 from paddock.sources.schemas import LAP_TIMES, PIT_STOPS
+from paddock.sources.sinks import write_table
 from paddock.tuning import partitions_for, shuffle_partitions
 
 
@@ -188,6 +190,48 @@ def upsert_sink(
     return _start(updates.sparkSession, writer, state_partitions)
 
 
+STINT_KEY = ["race_id", "driver_id"]
+
+
+def stints_sink(
+    laps: DataFrame, stops: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+    new_sink: bool = True, state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a query that keeps every driver's stints (``laps.stints``) up to date from both feeds.
+
+    One query reads the feeds side by side, so either may run ahead, and one checkpoint holds how far
+    both have come. Each batch is first added to ``<root>/feed``. Then the stints of the drivers it
+    is about are worked out again from all that is stored of their races, so a lap or stop that comes
+    late corrects them, however late. They replace what ``<root>/stints`` had of these drivers. Both
+    tables are keyed by batch: one that is replayed after a stop replaces what the first try left.
+    The other arguments are those of ``upsert_sink``.
+    """
+    spark = laps.sparkSession
+    columns = ["raceId", "driverId", "lap", "milliseconds", "stop"]
+    feed = laps.select(*columns[:4]).unionByName(stops.select("raceId", "driverId", "lap", "stop"), allowMissingColumns=True)
+    if new_sink:
+        none = spark.createDataFrame([], feed.schema)
+        create_empty_keyed_table(spark, _stints_of(none).schema, f"{root}/stints")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        write_table(batch.dropDuplicates(columns), f"{root}/feed/{CHANGE}={batch_id}")
+        stored = own.read.schema(f"{batch.schema.toDDL()}, {CHANGE} long").parquet(f"{root}/feed")
+        new = stored.where(F.col(CHANGE) == batch_id)
+        first, last = new.agg(F.min("raceId"), F.max("raceId")).first()
+        drivers = new.select("raceId", "driverId").distinct()
+        known = stored.where((F.col(CHANGE) <= batch_id) & F.col("raceId").between(first, last))
+        stints = _stints_of(known.join(drivers, ["raceId", "driverId"], "left_semi"))
+        upsert(stints, f"{root}/stints", STINT_KEY, change=batch_id + 1, one_row_per_key=False)
+
+    writer = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _start(spark, writer.trigger(availableNow=True) if available_now else writer, state_partitions)
+
+
+def _stints_of(feed: DataFrame) -> DataFrame:
+    return stints(feed.where("stop is null"), feed.where("stop is not null"))
+
+
 def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
     if state_partitions is None:
         return writer.start()
