@@ -12,6 +12,7 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ STANDS_FOR = {
 }
 DROPPED = -4.0  # log-probability of a sign that stands for nothing
 CHANGED = -2.0  # of a doubled letter meant once, and of a word ending inside spaced-out letters
+FINISHED_EVERY = 32  # characters between two looks for finished words
 
 CODES = 32  # 0: no letter, 1 to 26: a to z, 27: any other letter
 MEMORY = CODES ** 3 - 1
@@ -88,9 +90,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def likeliest_reading(written: str, model: memoryview, spaced: bool = False) -> str:
     """The likeliest letters behind ``written`` (lower case); in ``spaced`` letters, words may end
-    anywhere and are then set apart by a space. Signs that stand for no letter are left out."""
+    anywhere and are then set apart by a space. Signs that stand for no letter are left out.
+
+    Words that all readings still possible have in common are final and leave the search, so it
+    needs no more memory for a long passage than for a short one."""
     readings = {0: (0.0, "")}
-    for character, run in groupby(written):
+    final: list[str] = []
+    for n, (character, run) in enumerate(groupby(written), 1):
+        if n % FINISHED_EVERY == 0:
+            common = commonprefix([text for _, text in readings.values()])
+            if end := common.rfind(" ") + 1:
+                final.append(common[:end])
+                readings = {before: (score, text[end:]) for before, (score, text) in readings.items()}
         repeats = len(list(run))
         letters = character if "a" <= character <= "z" else STANDS_FOR.get(character, "")
         if not letters:
@@ -113,4 +124,4 @@ def likeliest_reading(written: str, model: memoryview, spaced: bool = False) ->
                 if before not in following or score > following[before][0]:
                     following[before] = (score, text + choice)
         readings = following
-    return max((score + model[before * CODES], text) for before, (score, text) in readings.items())[1]
+    return "".join(final) + max((score + model[before * CODES], text) for before, (score, text) in readings.items())[1]

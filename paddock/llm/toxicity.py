@@ -26,6 +26,7 @@ DECORATION = re.compile(r"([^\w\s])\1{2,}")  # three equal signs or more stand f
 DISGUISED = re.compile(r"[a-z][0-9@$!|+(*]+[a-z]|[0-9@$|+*][a-z]|[a-z][0-9$|+*]|([a-z])\1")
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 DOTTED = re.compile(r"(?:[^\W_][._~-]){2,}[^\W_]")
+STRETCHED = re.compile(r"(.)\1{3,}", re.DOTALL)  # reads like the character written three times
 LONGEST_WORD = 40
 BEGINNINGS = (6, 8)
 MAX_REMEMBERED = 400_000
@@ -46,9 +47,10 @@ class Readings(dict):
     def __missing__(self, written: str) -> tuple[str, ...]:
         plain = folded(DECORATION.sub(" ", written))
         words = LETTERS.findall(plain)
-        if len(plain) <= LONGEST_WORD:
-            if DOTTED.search(plain) or DISGUISED.search(plain):
-                words.append(likeliest_reading(plain, self.model))
+        plain = STRETCHED.sub(r"\1\1\1", plain)
+        if DOTTED.search(plain) or DISGUISED.search(plain):
+            # What is longer than any word is a passage without spaces.
+            words += likeliest_reading(plain, self.model, spaced=len(plain) > LONGEST_WORD).split()
         if len(self) > MAX_REMEMBERED:
             self.clear()
         self[written] = found = _with_beginnings(words)
@@ -59,10 +61,8 @@ class Readings(dict):
         text = (text or "").lower()
         words = set().union(*map(self.__getitem__, set(text.split())))
         for letters in SPACED.findall(text):
-            letters = folded(letters.replace(" ", ""))
-            for i in range(0, len(letters), LONGEST_WORD):
-                restored = likeliest_reading(letters[i:i + LONGEST_WORD], self.model, spaced=True).split()
-                words.update(_with_beginnings(restored))
+            restored = likeliest_reading(folded(letters.replace(" ", "")), self.model, spaced=True)
+            words.update(_with_beginnings(restored.split()))
         return words
 
 

@@ -38,6 +38,23 @@ def test_disguised_words_are_restored(model):
         assert readings.of_text(f"ab {disguise}  cd!") & set(INSULTS), disguise
 
 
+@pytest.mark.parametrize("mark", [" ", ".", "_"])
+def test_long_disguised_passages_are_read_whole(model, mark):
+    rng = random.Random(15)
+    readings = Readings(model.characters)
+    letters = prose(rng, 60).replace(" ", "").replace("\n", "")[:92]
+    for at in [*range(90), 92]:  # one letter left over would be read as the word's last
+        passage = letters[:at] + "zorbling" + letters[at:]
+        found = readings.of_text(f"ab {mark.join(passage)} cd")
+        assert "zorbling" in found, at
+
+
+def test_stretched_words_are_read_at_any_length(model):
+    readings = Readings(model.characters)
+    for n in (3, 46, 5000):
+        assert "zorbling" in readings.of_text(f"z{'o' * n}rbling") and "quimpod" in readings.of_text(f"qu!mp0{'d' * n}")
+
+
 def test_held_out_texts(spark, model):
     rng = random.Random(14)
     rows = [(i, f"{prose(rng, 30)} {word} {prose(rng, 30)}", None, None, 1) for i, word in enumerate(INSULTS + DISGUISES)]
