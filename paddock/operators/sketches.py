@@ -7,7 +7,7 @@ per task rather than a gathered list of values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketch; a 5% bound is then about five
@@ -45,3 +45,42 @@ def approx_lap_time_quantiles(lap_times: DataFrame, races: DataFrame) -> DataFra
         F.col("q")[1].alias("p50"),
         F.col("q")[2].alias("p90"),
     )
+
+
+# Sizes of the stored summaries: 2 ** 14 registers keep distinct counts within about 1 %, and 1000
+# kept values keep ranks within about 0.5 %, both far inside the bounds below.
+DISTINCT_REGISTERS = 14
+KEPT_VALUES = 1000
+
+
+def season_summaries(lap_times: DataFrame, races: DataFrame) -> DataFrame:
+    """One row per season with laps: their number, and sketches of who drove them and how fast.
+
+    A summary has a fixed size, however many laps its season has, and can be merged with others.
+    """
+    season = races.select("raceId", F.col("year").alias("race_year"))
+    return lap_times.select("raceId", "driverId", "milliseconds").join(season, "raceId").groupBy("race_year").agg(
+        F.count(F.lit(1)).alias("laps"),
+        F.hll_sketch_agg("driverId", F.lit(DISTINCT_REGISTERS)).alias("drivers"),
+        F.kll_sketch_agg_bigint(F.col("milliseconds").cast("bigint"), F.lit(KEPT_VALUES)).alias("times"),
+    )
+
+
+def season_ranges(summaries: DataFrame) -> DataFrame:
+    """Laps, distinct drivers (within 5 %) and lap-time quantiles (rank within 1 %) of every range of
+    seasons, from the stored ``season_summaries`` alone.
+
+    All ranges that begin in one season are answered in one go, merging one more summary for each.
+    """
+    years = [row.race_year for row in summaries.select("race_year").collect()]  # one number per season
+    first = F.filter(F.array(*map(F.lit, years)).cast("array<int>"), lambda year: year <= F.col("race_year"))
+    so_far = Window.partitionBy("first_year").orderBy("race_year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = summaries.withColumn("first_year", F.explode(first)).select(
+        "first_year", F.col("race_year").cast("int").alias("last_year"), F.sum("laps").over(so_far).alias("laps"),
+        F.hll_sketch_estimate(F.hll_union_agg("drivers").over(so_far)).alias("approx_drivers"),
+        F.kll_merge_agg_bigint("times").over(so_far).alias("times"),
+    )
+    return merged.select("*", *[
+        F.kll_sketch_get_quantile_bigint("times", F.lit(q)).cast("int").alias(name)
+        for name, q in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9))
+    ]).drop("times")

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.operators import calendar, careers, laps, models, outlook, pits, quality, ratings, sketches
+from paddock.operators import calendar, careers, intervals, laps, models, outlook, phases, pits, quality, ratings
+from paddock.operators import sketches, strategies
 from paddock.operators import presentation as P
 from paddock.operators import qualifying as qual
 from paddock.operators.ingest import ingest, ingest_all as _ingest_all, load_time, read_processed
@@ -577,3 +578,24 @@ def title_odds(spark: SparkSession, raw_root: str) -> DataFrame:
 def title_decided(spark: SparkSession, raw_root: str) -> DataFrame:
     a = _archive(spark, raw_root)
     return outlook.title_decided(a.results, a.races, spark.read.parquet(f"{raw_root}/points_scales.parquet"))
+
+
+def pace_changes(spark: SparkSession, raw_root: str) -> DataFrame:
+    return phases.pace_changes(_archive(spark, raw_root).lap_times)
+
+
+def era_report_intervals(spark: SparkSession, raw_root: str) -> DataFrame:
+    return intervals.era_report_intervals(pipeline.race_results_from_raw(_archive(spark, raw_root)))
+
+
+def season_sketches(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Store one summary per season, then answer every range of seasons from the stored ones."""
+    a = _archive(spark, raw_root)
+    path = f"{new_run_folder(spark, 'season-summaries')}/season_summaries"
+    write_table(sketches.season_summaries(a.lap_times, a.races), path)
+    return sketches.season_ranges(spark.read.parquet(path))
+
+
+def strategy_patterns(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return strategies.strategy_patterns(a.results, a.lap_times, a.pit_stops)
