@@ -37,33 +37,31 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, sample_rows: int = 20_000, model_rows: int = 400_000, max_languages: int = 100
+    labelled: DataFrame, sample_rows: int = 20_000, model_rows: int = 400_000, model_values: int = 40_000_000
 ) -> LanguageModel:
     """A model of the languages in ``lang``, from ``text``; rows with a NULL in either are left out.
 
-    It is fitted on about ``sample_rows`` labelled rows, shared evenly between the (at most
-    ``max_languages``, most frequent first) languages and drawn by a hash of the text, so equal
-    rows give an equal model. It keeps the ``model_rows`` most frequent words and n-grams, also
-    shared evenly. Both bounds hold for any input; they cap the model's size, not what is scored.
+    It is fitted on about ``sample_rows`` labelled rows, shared evenly between all languages and
+    drawn by a hash of the text, so equal rows give an equal model. It keeps the ``model_rows`` most
+    frequent words and n-grams, also shared evenly, and fewer if their scores in all languages
+    would be more than ``model_values`` numbers. These bounds hold for any input; they cap the
+    model's size, not what is scored.
     """
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-    sizes = {
-        row.lang: row["count"]
-        for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    }
+    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], [{} for _ in range(LONGEST_GRAM + 1)], np.zeros((0, 0)))
     share = sample_rows / len(languages)
-    drawn = F.lit(False)
-    for lang, size in sizes.items():
-        limit = round(min(1.0, share / size) * 1_000_000)
-        drawn |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit)
+    limits = {lang: round(min(1.0, share / size) * 1_000_000) for lang, size in sizes.items()}
+    limit = F.create_map(*[F.lit(value) for pair in limits.items() for value in pair])[F.col("lang")]
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit
     counts = (
         labelled.where(drawn).mapInArrow(_count, "lang string, length int, gram string, n long")
         .groupBy("lang", "length", "gram").agg(F.sum("n").alias("n"))
     )
-    per_length = model_rows // len(languages) // (LONGEST_GRAM + 1)
+    model_rows = min(model_rows, model_values // len(languages))
+    per_length = max(1, model_rows // len(languages) // (LONGEST_GRAM + 1))
     order = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "gram")
     top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_length)
     column = {lang: i for i, lang in enumerate(languages)}
