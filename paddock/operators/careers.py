@@ -6,15 +6,24 @@ count repeated result rows once, and key on ids rather than names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import decimal_value, digits_value, exact_sum, full_name, iso_date, whole_number
+from paddock.functions.columns import (
+    PLACEHOLDER,
+    decimal_value,
+    digits_value,
+    exact_sum,
+    full_name,
+    iso_date,
+    whole_number,
+)
 from paddock.operators.common import (
     entries,
     flag_count,
     rank_by_levels,
     rows_at_extreme,
+    seasons,
     sequence_numbers,
     teammate_battles,
     unique_qualifying,
@@ -664,3 +673,100 @@ SELECT driverId AS driver_id, race_year, count(*) AS entries, count(finish) AS c
        count(finish) / count(*) AS finish_rate
 FROM ({_ENTRIES}) GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- retirements and records
+
+# Outcome codes of entries that did not retire: finished, disqualified, and one to four laps down.
+NOT_RETIRED = (1, 2, 11, 12, 13, 14)
+
+
+def retirement_causes(results: DataFrame, races: DataFrame, status: DataFrame) -> DataFrame:
+    """What stopped each team's cars: retirements per season, team and cause, and their share of the
+    team's retirements that season.
+
+    A cause is the outcome code's text without regard to case and surrounding spaces, so codes with
+    one text count together; codes without a text are 'unknown'.
+    """
+    text = F.lower(F.trim("status"))
+    causes = status.select("statusId", F.when(~text.isin("", PLACEHOLDER.lower()), text).alias("cause"))
+    counted = (
+        unique_results(results).where(~F.col("statusId").isin(*NOT_RETIRED)).join(seasons(races), "raceId")
+        .join(causes, "statusId", "left")
+        .groupBy("race_year", F.col("constructorId").alias("constructor_id"), F.coalesce("cause", F.lit("unknown")).alias("cause"))
+        .agg(F.count(F.lit(1)).alias("retirements"))
+    )
+    all_causes = F.sum("retirements").over(Window.partitionBy("race_year", "constructor_id"))
+    return counted.withColumn("share", F.col("retirements") / all_causes)
+
+
+RETIREMENT_CAUSES_SQL = r"""
+SELECT ra.year AS race_year, re.constructorId AS constructor_id,
+       CASE WHEN coalesce(trim(s.status), '') IN ('', '\N') THEN 'unknown' ELSE lower(trim(s.status)) END AS cause,
+       count(*) AS retirements,
+       count(*) / sum(count(*)) OVER (PARTITION BY ra.year, re.constructorId) AS share
+FROM (SELECT DISTINCT resultId, raceId, constructorId, statusId FROM results) re
+JOIN races ra ON ra.raceId = re.raceId LEFT JOIN status s ON s.statusId = re.statusId
+WHERE re.statusId NOT IN (1, 2, 11, 12, 13, 14)
+GROUP BY 1, 2, 3
+"""
+
+
+def record_progression(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Every race that raised the all-time record for entries, podiums or wins, and who then held it.
+
+    Totals and records run over the whole history, but no task has to: both are summed up within a
+    calendar year first, and what earlier years add is one number per driver or per year.
+    """
+    dated = entries(results, races, need_date=True).withColumn("year", F.year("race_date"))
+    counts = {"entries": F.lit(True), "podiums": F.col("finish").between(1, 3), "wins": F.col("finish") == 1}
+    kinds = F.filter(F.array(*[F.when(counts[kind], F.lit(kind)) for kind in counts]), lambda kind: kind.isNotNull())
+    race = ["record", "year", "race_date", "raceId"]
+    scored = dated.withColumn("record", F.explode(kinds)).groupBy(*race, "driverId").agg(F.count(F.lit(1)).alias("n"))
+    totals = _running(scored, ["record", "driverId"], F.sum("n"), "n", F.sum, "total", current=True)
+    best = totals.groupBy(*race).agg(F.max("total").alias("best"))
+    raised = _running(best, ["record"], F.max("best"), "best", F.max, "before", current=False).where(F.col("best") > F.col("before"))
+    return totals.join(raised.select("record", "raceId", "best"), ["record", "raceId"]).where(F.col("total") == F.col("best")).select(
+        "record", F.col("raceId").alias("race_id"), "race_date", F.col("driverId").alias("driver_id"), "total"
+    )
+
+
+def _running(df: DataFrame, keys: list[str], over_year: Column, value: str, combine, name: str, current: bool) -> DataFrame:
+    """``combine`` (sum or max) of ``value`` over a group's races so far, as column ``name``; with or
+    without the ``current`` race. Starts at 0."""
+    in_year = Window.partitionBy(*keys, "year").orderBy("race_date", "raceId").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if current else -1
+    )
+    earlier = Window.partitionBy(*keys).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = df.groupBy(*keys, "year").agg(over_year.alias("_year")).select(
+        *keys, "year", F.coalesce(combine("_year").over(earlier), F.lit(0)).alias("_earlier")
+    )
+    so_far = F.coalesce(combine(value).over(in_year), F.lit(0))
+    both = F.col("_earlier") + F.col("_now") if combine is F.sum else F.greatest("_earlier", "_now")
+    return df.withColumn("_now", so_far).join(years, [*keys, "year"]).withColumn(name, both).drop("_now", "_earlier")
+
+
+RECORD_PROGRESSION_SQL = """
+WITH entries AS (
+  SELECT re.resultId, re.driverId, re.raceId, ra.date,
+         coalesce(regexp_full_match(trim(re.position), '0*[123]'), false) AS podium,
+         coalesce(regexp_full_match(trim(re.position), '0*1'), false) AS won
+  FROM (SELECT DISTINCT resultId, raceId, driverId, position FROM results) re JOIN races ra ON ra.raceId = re.raceId
+  WHERE re.driverId IS NOT NULL AND ra.date IS NOT NULL),
+scored AS (
+  SELECT 'entries' AS record, driverId, date, raceId FROM entries
+  UNION ALL SELECT 'podiums', driverId, date, raceId FROM entries WHERE podium
+  UNION ALL SELECT 'wins', driverId, date, raceId FROM entries WHERE won),
+totals AS (
+  SELECT record, driverId, date, raceId,
+         sum(count(*)) OVER (PARTITION BY record, driverId ORDER BY date, raceId) AS total
+  FROM scored GROUP BY record, driverId, date, raceId),
+best AS (
+  SELECT record, date, raceId, max(total) AS best,
+         coalesce(max(max(total)) OVER (PARTITION BY record ORDER BY date, raceId
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM totals GROUP BY record, date, raceId)
+SELECT t.record, t.raceId AS race_id, t.date AS race_date, t.driverId AS driver_id, CAST(t.total AS BIGINT) AS total
+FROM totals t JOIN best b ON b.record = t.record AND b.raceId = t.raceId
+WHERE b.best > b.before AND t.total = b.best
+"""

@@ -124,18 +124,15 @@ def stint_laps(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
     Stint k holds the laps after the (k-1)-th distinct pit lap up to and including the k-th.
     Pit laps are merged into the lap stream as markers sorted just after the lap they share a
-    number with, so a running count of markers gives each lap's stint without a range join.
+    number with, so a running count of markers gives each lap's stint without a range join. Laps and
+    markers are shuffled together, once, by race.
     """
-    laps = laps_by_race(lap_times).select(
-        "raceId", "driverId", "lap", "milliseconds", F.lit(0).alias("is_pit")
+    pits = pit_stops.where(F.col("lap").isNotNull()).select(
+        "raceId", "driverId", "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("is_pit")
     )
-    pits = (
-        unique_pit_stops(pit_stops)
-        .select("raceId", "driverId", "lap")
-        .where(F.col("lap").isNotNull())
-        .distinct()
-        .select("raceId", "driverId", "lap", F.lit(None).cast("int").alias("milliseconds"),
-                F.lit(1).alias("is_pit"))
+    marked = (
+        lap_times.select("raceId", "driverId", "lap", "milliseconds", F.lit(0).alias("is_pit")).unionByName(pits)
+        .repartition("raceId").dropDuplicates(["raceId", "driverId", "lap", "is_pit"])
     )
     before = (
         Window.partitionBy("raceId", "driverId")
@@ -143,7 +140,7 @@ def stint_laps(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        laps.unionByName(pits)
+        marked
         .withColumn("stint", (F.sum("is_pit").over(before) + 1).cast("int"))
         .where(F.col("is_pit") == 0)
         .drop("is_pit")

@@ -1,9 +1,10 @@
 """New deliveries of race results, brought through every stored layer.
 
-A store keeps the processed results, the wide race results and both standings as keyed tables
-(``paddock.sources.keyed``): results by race, the others by season. A delivery replaces the
-results of its races and then only the seasons of those races. Each step can be repeated, so
-loading a delivery again, or after a stop, ends in the same tables.
+A store keeps the processed results keyed by race (``paddock.sources.keyed``), and the wide race
+results and both standings in folders by season. A delivery replaces the results of its races and
+then rewrites only the seasons of those races; it reads no other season, and neither does a report on
+a range of seasons. Each step can be repeated, so loading a delivery again, or after a stop, ends in
+the same tables.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from paddock.operators.ingest import CLEANERS, load_time, stamp
 from paddock.plans.pipeline import processed_view
 from paddock.sources.keyed import create_empty_keyed_table, read_keyed_table, upsert
 from paddock.sources.raw import RawArchive
+from paddock.sources.sinks import replace_partitions
 
+SEASON = "race_year"
 SEASONAL = {
     "race_results": lambda race_results: race_results,
     "driver_standings": P.driver_standings,
@@ -31,10 +34,6 @@ def create_store(spark: SparkSession, raw: RawArchive, results: DataFrame, root:
     at = load_time()
     empty = stamp(CLEANERS["results"](results.limit(0)), data_source, at)
     create_empty_keyed_table(spark, empty.schema, f"{root}/results")
-    race_results = _race_results(raw, CLEANERS["results"](results.limit(0)), None)
-    for name, build in SEASONAL.items():
-        schema = build(race_results).withColumn("present", F.lit(True)).schema
-        create_empty_keyed_table(spark, schema, f"{root}/{name}")
     load_delivery(spark, raw, results, root, data_source, at)
 
 
@@ -47,26 +46,29 @@ def load_delivery(
     upsert(batch, f"{root}/results", "race_id", one_row_per_key=False)
     seasons = (
         raw.races.join(delivered.select("raceId").distinct(), "raceId", "left_semi")
-        .select(F.col("year").alias("race_year")).distinct()
+        .select(F.col("year").alias(SEASON)).distinct()
     )
-    fresh = _race_results(raw, read_keyed_table(spark, f"{root}/results", "race_id"), seasons)
+    years = [row[SEASON] for row in seasons.collect()]  # one number per season of the delivery
+    races = raw.races.where(F.col("year").isin(years)).select(F.col("raceId").alias("race_id"))
+    results = read_keyed_table(spark, f"{root}/results", "race_id", only=races)
+    fresh = _race_results(raw, results, years)
     for name, build in SEASONAL.items():
         # A season may lose its last row: a mark without values replaces what was stored.
         marks = seasons.withColumn("present", F.lit(False))
         rows = build(fresh).withColumn("present", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-        upsert(rows, f"{root}/{name}", "race_year", one_row_per_key=False)
+        replace_partitions(rows, f"{root}/{name}", SEASON)
         if name == "race_results":
-            fresh = read_stored(spark, root, name).join(seasons, "race_year", "left_semi")
+            fresh = read_stored(spark, root, name).where(F.col(SEASON).isin(years))
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A seasonal table of the store (see ``SEASONAL``) as it stands now."""
-    return read_keyed_table(spark, f"{root}/{name}", "race_year").where("present").drop("present")
+    """A seasonal table of the store (see ``SEASONAL``) as it stands now; a filter on ``race_year``
+    reads only those seasons."""
+    table = spark.read.parquet(f"{root}/{name}").where("present").drop("present")
+    return table.select(SEASON, *[column for column in table.columns if column != SEASON])
 
 
-def _race_results(raw: RawArchive, results: DataFrame, seasons: DataFrame | None) -> DataFrame:
-    races = processed_view(raw, "races")
-    if seasons is not None:
-        races = races.join(seasons, "race_year", "left_semi")
+def _race_results(raw: RawArchive, results: DataFrame, years: list[int]) -> DataFrame:
+    races = processed_view(raw, "races").where(F.col(SEASON).isin(years))
     others = (processed_view(raw, name) for name in ("circuits", "drivers", "constructors"))
     return P.race_results(results, races, *others)

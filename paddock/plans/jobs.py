@@ -15,7 +15,7 @@ from paddock.operators import sketches, strategies
 from paddock.operators import presentation as P
 from paddock.operators import qualifying as qual
 from paddock.operators.ingest import ingest, ingest_all as _ingest_all, load_time, read_processed
-from paddock.plans import pipeline, seasons
+from paddock.plans import pipeline, seasons, star
 from paddock.sources.raw import RawArchive
 from paddock.sources.keyed import read_keyed_table
 from paddock.sources.schemas import DATASETS
@@ -599,3 +599,18 @@ def season_sketches(spark: SparkSession, raw_root: str) -> DataFrame:
 def strategy_patterns(spark: SparkSession, raw_root: str) -> DataFrame:
     a = _archive(spark, raw_root)
     return strategies.strategy_patterns(a.results, a.lap_times, a.pit_stops)
+
+
+def retirement_causes(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.retirement_causes(a.results, a.races, spark.read.parquet(f"{raw_root}/status.parquet"))
+
+
+def record_progression(spark: SparkSession, raw_root: str) -> DataFrame:
+    a = _archive(spark, raw_root)
+    return careers.record_progression(a.results, a.races)
+
+
+def star_schema(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Publish the star schema and return its fact table."""
+    return star.publish(spark, _archive(spark, raw_root), f"{new_run_folder(spark, 'star')}/star")

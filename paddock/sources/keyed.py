@@ -32,16 +32,21 @@ def create_empty_keyed_table(spark: SparkSession, schema: StructType, path: str)
     create_keyed_table(spark.createDataFrame([], schema), path)
 
 
-def read_keyed_table(spark: SparkSession, path: str, key: str | list[str], up_to: int | None = None) -> DataFrame:
+def read_keyed_table(
+    spark: SparkSession, path: str, key: str | list[str], up_to: int | None = None, only: DataFrame | None = None
+) -> DataFrame:
     """The current rows: for each key (NULL included), those of the newest change that has it.
 
-    With ``up_to``, the rows as they were after that change; later changes are not read. Only keys
-    are aggregated, so a key with very many rows never gathers in one task.
+    With ``up_to``, the rows as they were after that change; later changes are not read. With
+    ``only``, just the keys that it holds. Only keys are aggregated, so a key with very many rows
+    never gathers in one task.
     """
     keys = _keys(key)
     changes = spark.read.parquet(path)
     if up_to is not None:
         changes = changes.where(F.col(CHANGE) <= up_to)
+    if only is not None:
+        changes = changes.join(only, keys, "left_semi")
     newest = changes.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(CHANGE).alias("_newest"))
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
     return changes.join(newest, [*same, F.col(CHANGE) == F.col("_newest")], "left_semi").drop(CHANGE)

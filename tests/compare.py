@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times",
-          "qualifying", "points_scales")
+          "qualifying", "points_scales", "status")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

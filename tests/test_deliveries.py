@@ -15,6 +15,11 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def _seasons(path: str) -> dict[int, list[str]]:
+    """The files of each season that a table is stored by."""
+    return {int(d.split("=")[1]): sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if "=" in d}
+
+
 def test_a_delivery_updates_only_its_seasons(spark, sf_small, scratch_dir):
     raw, root = RawArchive(spark, sf_small), f"{scratch_dir}/store"
     season = {r.raceId: r.year for r in raw.races.collect()}
@@ -27,6 +32,7 @@ def test_a_delivery_updates_only_its_seasons(spark, sf_small, scratch_dir):
     correction = results.where(F.col("raceId").isin(late)).withColumn(
         "driverId", F.when(~F.col("raceId").isin([r for r in late if season[r] == emptied]), F.col("driverId"))
     )
+    files = {name: _seasons(f"{root}/{name}") for name in deliveries.SEASONAL}
     for _ in range(2):
         deliveries.load_delivery(spark, raw, results.where(F.col("raceId").isin(late)), root, "second")
     deliveries.load_delivery(spark, raw, correction, root, "third")
@@ -37,6 +43,14 @@ def test_a_delivery_updates_only_its_seasons(spark, sf_small, scratch_dir):
     assert rebuilt.where(F.col("race_year") == latest).count() > 0 == rebuilt.where(F.col("race_year") == emptied).count()
     for name, build in deliveries.SEASONAL.items():
         assert _rows(deliveries.read_stored(spark, root, name)) == _rows(build(rebuilt)), name
-        changed = spark.read.parquet(f"{root}/{name}/change=3").select("race_year").distinct()
-        assert {r.race_year for r in changed.collect()} == {emptied, latest}
+        now = _seasons(f"{root}/{name}")
+        assert {year for year in now if now[year] != files[name].get(year)} == {emptied, latest}
     assert len(os.listdir(f"{root}/results")) == 5
+
+
+def test_a_season_report_reads_only_its_seasons(spark, sf_small, scratch_dir, capsys):
+    raw, root = RawArchive(spark, sf_small), f"{scratch_dir}/pruned-store"
+    deliveries.create_store(spark, raw, raw.results, root, "first")
+    P.dominance(deliveries.read_stored(spark, root, "race_results"), "team", 2014, 2025).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(race_year" in plan and "(race_year#" in plan
