@@ -7,7 +7,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.common import laps_by_race
 from paddock.operators.laps import neutralized_laps
 
 SHORTEST_PHASE = 5
@@ -25,10 +24,13 @@ def pace_changes(lap_times: DataFrame) -> DataFrame:
     A race's laps are handled together; they are as many as its cars can drive.
     """
     slow = neutralized_laps(lap_times).select(F.col("race_id").alias("raceId"), "lap")
-    laps = laps_by_race(lap_times).select("raceId", "driverId", "lap", "milliseconds").join(slow, ["raceId", "lap"], "left_anti")
-    # The work is in the computing, so small tables are spread over all partitions too.
+    # The work is in the computing, so small tables are spread over a fixed number of partitions too.
     partitions = int(lap_times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return laps.repartition(partitions, "raceId").groupBy("raceId").applyInPandas(_phases_of_race, COLUMNS)
+    laps = (
+        lap_times.select("raceId", "driverId", "lap", "milliseconds").join(slow, ["raceId", "lap"], "left_anti")
+        .repartition(partitions, "raceId").dropDuplicates(["raceId", "driverId", "lap"])
+    )
+    return laps.groupBy("raceId").applyInPandas(_phases_of_race, COLUMNS)
 
 
 def _phases_of_race(race: pd.DataFrame) -> pd.DataFrame:
