@@ -153,13 +153,17 @@ def nearest_neighbours(
     ranked = (
         placed.groupBy("leaf").cogroup(routed.groupBy("leaf"))
         .applyInArrow(_rank(length, neighbours + 1), "key long, found array<struct<vec_id:long,score:double>>")
-        .groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
+        .groupBy("key").agg(F.array_sort(F.transform(
+            F.flatten(F.collect_list("found")),
+            lambda x: F.struct((-x["score"]).alias("order"), x["vec_id"].alias("vec_id"), x["score"].alias("score")),
+        )).alias("found"))
     )
     own = queries.join(asked, "embedding").select(F.col("vec_id").alias("query_id"), "key")
-    others = F.filter("found", lambda x: x["vec_id"] != F.col("query_id"))
-    best = F.slice(F.array_sort(F.transform(
-        others, lambda x: F.struct((-x["score"]).alias("order"), x["vec_id"].alias("vec_id"), x["score"].alias("score"))
-    )), 1, neighbours)
+    # A vector found in several trees stands beside itself once they are in order.
+    others = F.filter("found", lambda x, i: (x["vec_id"] != F.col("query_id")) & (
+        (i == 0) | (x["vec_id"] != F.get("found", i - 1)["vec_id"])
+    ))
+    best = F.slice(others, 1, neighbours)
     return own.join(ranked, "key").select("query_id", F.posexplode(best).alias("place", "near")).select(
         "query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", "near.score"
     )
