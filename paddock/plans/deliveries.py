@@ -53,8 +53,9 @@ def load_delivery(
     results = read_keyed_table(spark, f"{root}/results", "race_id", only=races)
     fresh = _race_results(raw, results, years)
     for name, build in SEASONAL.items():
-        # A season may lose its last row: a mark without values replaces what was stored.
-        marks = seasons.withColumn("present", F.lit(False))
+        # A season may lose its last row: a mark without values replaces what was stored. One more,
+        # without a season, keeps the table readable while it has no season at all.
+        marks = seasons.union(spark.sql("select cast(null as int)")).withColumn("present", F.lit(False))
         rows = build(fresh).withColumn("present", F.lit(True)).unionByName(marks, allowMissingColumns=True)
         replace_partitions(rows, f"{root}/{name}", SEASON)
         if name == "race_results":

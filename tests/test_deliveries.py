@@ -17,7 +17,7 @@ def _rows(df):
 
 def _seasons(path: str) -> dict[int, list[str]]:
     """The files of each season that a table is stored by."""
-    return {int(d.split("=")[1]): sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if "=" in d}
+    return {int(d.split("=")[1]): sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("race_year=") and d[10:].isdigit()}
 
 
 def test_a_delivery_updates_only_its_seasons(spark, sf_small, scratch_dir):
@@ -54,3 +54,11 @@ def test_a_season_report_reads_only_its_seasons(spark, sf_small, scratch_dir, ca
     P.dominance(deliveries.read_stored(spark, root, "race_results"), "team", 2014, 2025).explain("formatted")
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(race_year" in plan and "(race_year#" in plan
+
+
+def test_a_store_may_start_empty(spark, sf_small, scratch_dir):
+    raw, root = RawArchive(spark, sf_small), f"{scratch_dir}/empty-store"
+    deliveries.create_store(spark, raw, raw.results.limit(0), root, "first")
+    assert all(deliveries.read_stored(spark, root, name).count() == 0 for name in deliveries.SEASONAL)
+    deliveries.load_delivery(spark, raw, raw.results, root, "second")
+    assert deliveries.read_stored(spark, root, "driver_standings").count() > 0
