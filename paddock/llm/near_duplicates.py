@@ -5,13 +5,15 @@ Each text gets a one-permutation MinHash signature with optimal densification
 bucket proposes only a star: its hub against every other member, so the number of pairs grows
 with the bucket, never with its square. Each proposed pair is confirmed on the full shingle
 sets. A text can resemble a member of its bucket without resembling the hub; therefore buckets
-whose members are still in different components elect another hub, and this is repeated until a
-whole turn confirms no link.
+whose members are still in different components elect another hub, and this is repeated while it
+links a fair share of the pairs.
 
 That merges large groups cheaply but proves nothing about the pairs without a hub. So the members
 of buckets with several components left are finally compared by their rarest shingles: two sets
-that are similar enough share one of the first few in any fixed order, and with the rare ones in
-front few other pairs do. Every pair that does is confirmed, whatever the size of its bucket.
+that are similar enough share several of the first ones in any fixed order, and with the rare ones
+in front few other pairs do. Texts that share a rare shingle first meet hubs of their own, which
+joins most components that are left; then every pair between two components that shares enough
+rare shingles is confirmed, whatever the size of its bucket.
 
 Texts with equal shingle sets are linked through the set's fingerprint and enter the buckets as
 one, so a huge group of copies costs as much as a single text.
@@ -34,6 +36,9 @@ from paddock.llm.wordarrays import mix, text_slices
 
 SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 SLOT_BITS = 22
+#: Hubs are elected again while at least this share of the pairs with them are links. It only
+#: divides the work: whatever the hubs miss is found afterwards.
+WORTHWHILE = 0.01
 
 
 def near_duplicates(
@@ -114,8 +119,20 @@ def _linked(texts: DataFrame, members: DataFrame, width: int, percent: int) -> D
     """``doc`` and ``component`` of every bucket member that has a link."""
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
     texts = stored(texts.join(wanted, "doc_id", "left_semi"), "candidate-texts")
-    labels = None
-    for turn in count():
+    turns = count()
+    labels = _linked_to_hubs(members, None, turns, texts, width, percent)
+    posts = _rare_shingles(_unsettled(_placed(members, labels)), texts, width, percent)
+    labels = _linked_to_hubs(posts.select("key", "doc", "n"), labels, turns, texts, width, percent)
+    pairs = _pairs_by_rare_shingles(_placed(posts, labels), width, percent)
+    return _relabelled(labels, stored(_compared(pairs, texts, width, percent), "compared").where("linked"))
+
+
+def _linked_to_hubs(
+    members: DataFrame, labels: DataFrame | None, turns: Iterator[int], texts: DataFrame, width: int, percent: int
+) -> DataFrame | None:
+    """``labels`` after comparing every member of a bucket with its hub, turn by turn with other
+    hubs, while that links enough pairs. Only members of other components than the hub's take part."""
+    for turn in turns:
         placed = _placed(members, labels)
         order = F.col("doc") if turn == 0 else F.xxhash64("key", "doc", F.lit(turn))
         hubs = placed.groupBy("key").agg(
@@ -130,12 +147,12 @@ def _linked(texts: DataFrame, members: DataFrame, width: int, percent: int) -> D
                     F.col("hub.component").alias("group_a"), F.col("component").alias("group_b"))
             .distinct()
         )
-        links = stored(_confirmed(pairs, texts, width, percent), "confirmed")
-        if links.isEmpty():
-            break
-        labels = _relabelled(labels, links)
-    pairs = _pairs_by_rare_shingles(_unsettled(_placed(members, labels)), texts, width, percent)
-    return _relabelled(labels, stored(_confirmed(pairs, texts, width, percent), "confirmed"))
+        compared = stored(_compared(pairs, texts, width, percent), "compared")
+        n_pairs, n_links = compared.agg(F.count("*"), F.count_if("linked")).first()
+        if n_links:
+            labels = _relabelled(labels, compared.where("linked"))
+        if n_links < WORTHWHILE * n_pairs or not n_links:
+            return labels
 
 
 def _placed(members: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -172,35 +189,48 @@ def _unsettled(placed: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_by_rare_shingles(unsettled: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """All pairs of ``unsettled`` texts in different components that can be similar enough.
-
-    Each set is put in one order, rare shingles first. If the first shingle that two sets share
-    has ``rest`` shingles from it on in one of them, they share ``rest`` at most; a shingle from
-    which on too few are left for a link is not posted.
-    """
-    chosen = texts.join(unsettled, texts["doc_id"] == unsettled["doc"]).select("doc", "component", "text")
+def _rare_shingles(unsettled: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``key``, ``doc``, ``n``, ``rest``: the first shingles of each set in one order for all, rare
+    ones first. ``rest`` counts the set's shingles from this one on."""
+    chosen = texts.join(unsettled, texts["doc_id"] == unsettled["doc"]).select("doc", "text")
     found = chosen.select("text").mapInArrow(_tally(width), "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     found = found.toArrow()
     frequency = np.zeros(1 << SLOT_BITS, dtype=np.int64)
     frequency[found.column("slot").to_numpy()] = found.column("n").to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(frequency)
-    posts = stored(
-        chosen.mapInArrow(_post(shared, width, percent), "shingle long, doc long, component long, n long, rest long"),
-        "rare-shingles",
+    return stored(
+        chosen.mapInArrow(_post(shared, width, percent), "key long, doc long, n long, rest long"), "rare-shingles"
     )
+
+
+def _pairs_by_rare_shingles(posts: DataFrame, width: int, percent: int) -> DataFrame:
+    """All pairs of posted texts in different components that can be similar enough.
+
+    One other word in a text changes ``width`` shingles, so texts on one template share that
+    many for each word they happen to have in common. A pair therefore has to share more than
+    ``width`` of its first shingles, or as many as make it a link. Linked sets do: those that
+    they share come early enough in both to be posted, as ``width`` more are posted than a
+    single one in common would need.
+    """
     # At least percent / (100 + percent) of both sizes together must be shared, so of the smaller
     # set even fewer shingles need posting.
-    small = posts.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("n")).toDF(
-        "shingle", "a", "group_a", "n_a", "rest_a"
+    small = posts.where((100 + percent) * (F.col("rest") + width) >= 2 * percent * F.col("n")).select(
+        "key", F.col("doc").alias("a"), F.col("component").alias("group_a"), F.col("n").alias("n_a"),
+        F.col("rest").alias("rest_a"),
+    )
+    large = posts.select(
+        "key", F.col("doc").alias("b"), F.col("component").alias("group_b"), F.col("n").alias("n_b"),
+        F.col("rest").alias("rest_b"),
     )
-    large = posts.toDF("shingle", "b", "group_b", "n_b", "rest_b")
-    return small.join(large, "shingle").where(
+    both = F.col("n_a") + F.col("n_b")
+    return small.join(large, "key").where(
         (F.col("group_a") != F.col("group_b"))
         & ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))))
         & (100 * F.col("n_a") >= percent * F.col("n_b"))
-        & ((100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("n_a") + F.col("n_b")))
-    ).select("a", "b", "group_a", "group_b").distinct()
+        & ((100 + percent) * (F.least("rest_a", "rest_b") + width) >= percent * both)
+    ).groupBy("a", "b", "group_a", "group_b", both.alias("both")).agg(F.count("*").alias("shared")).where(
+        (F.col("shared") > width) | ((100 + percent) * F.col("shared") >= percent * F.col("both"))
+    ).select("a", "b", "group_a", "group_b")
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -230,17 +260,18 @@ def _post(shared, width: int, percent: int) -> Callable:
                 owner = np.repeat(np.arange(len(part)), size)
                 shingles = shingles[np.lexsort((shingles, frequency[_slots(shingles)], owner))]
                 n, rest = size[owner], first[1:][owner] - np.arange(len(owner))
-                early = 100 * rest >= percent * n
+                early = 100 * (rest + width) >= percent * n
                 rows = pa.array(owner[early])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(shingles[early].view(np.int64)), part.column("doc").take(rows),
-                    part.column("component").take(rows), pa.array(n[early]), pa.array(rest[early]),
-                ], names=["shingle", "doc", "component", "n", "rest"])
+                    pa.array(n[early]), pa.array(rest[early]),
+                ], names=["key", "doc", "n", "rest"])
     return post
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between components, for the pairs whose full shingle sets are similar enough."""
+def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``a``, ``b``: the components of each pair of texts; ``linked``: whether the two full shingle
+    sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text_b"):
@@ -252,11 +283,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
                     other = right[first_right[i]:first_right[i + 1]]
                     both = len(np.intersect1d(one, other, assume_unique=True))
                     linked.append(100 * both >= percent * (len(one) + len(other) - both))
-                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                yield part.select(["a", "b"]).append_column("linked", pa.array(linked, pa.bool_()))
 
     return (
         pairs.join(texts.toDF("b", "text_b"), "b")
         .join(texts.toDF("a", "text_a"), "a")
         .select(F.col("group_a").alias("a"), F.col("group_b").alias("b"), "text_a", "text_b")
-        .mapInArrow(compare, "a long, b long")
+        .mapInArrow(compare, "a long, b long, linked boolean")
     )
