@@ -24,19 +24,29 @@ from paddock.llm.storing import stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with text in a recognisable language; ``lang`` is filled in where it is NULL.
 
-    Only documents without any letter are rejected, those on which no language stands out (a
-    probability below 0.3), and rows without a doc_id.
+    Only documents without any letter are rejected, and those on which no language stands out (a
+    probability less than a fifth above an even share). Rows without a doc_id stay as they are.
     """
-    found = identify_languages(docs, train_language_model(docs)).where("lang_pred <> 'und' and score >= 0.3")
+    model = train_language_model(docs)
+    least = 1.2 / len(model.languages) if len(model.languages) > 1 else 0.0
+    found = identify_languages(docs, model).where((F.col("lang_pred") != "und") & (F.col("score") >= least))
     found = found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred"))
     lang = F.coalesce(docs["lang"], found["lang_pred"]).alias("lang")
-    return docs.join(found, docs["doc_id"] == found["doc_id"]).select(_replaced(docs, lang=lang))
+    return (
+        docs.join(found, docs["doc_id"] == found["doc_id"], "left")
+        .where(docs["doc_id"].isNull() | found["doc_id"].isNotNull())
+        .select(_replaced(docs, lang=lang))
+    )
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates, once."""
+    """The document with the smallest doc_id of each group of near-duplicates, once.
+
+    Rows with one doc_id are one document. Rows without a doc_id are compared with nothing and stay.
+    """
     kept = near_duplicates(docs, shingle_words=5, min_percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return named.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -34,3 +34,16 @@ def test_empty_corpus(spark):
     for name, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, ""), name)
         assert docs.count() == 0
+
+
+def test_rows_without_an_id_and_a_corpus_in_two_languages(spark):
+    rng = random.Random(17)
+    rows = [(i, prose(rng, 60, "abcd" if i % 2 else "wxyz"), "ab" if i % 2 else "wz", None, 1) for i in range(20)]
+    rows += [(None, prose(rng, 60, "abcd"), None, None, 1), (None, rows[0][1], "wz", None, 1)]
+    rows += [(20, " ".join(["abca wxyw"] * 3), None, None, 1)]  # made up: no language stands out
+    docs = frame(spark, rows)
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stored(stage(spark, docs, ""), name)
+    found = docs.collect()
+    assert sorted(r.doc_id for r in found if r.doc_id is not None)[:20] == list(range(20))
+    assert sorted(r.text for r in found if r.doc_id is None) == sorted(row[1] for row in rows if row[0] is None)
