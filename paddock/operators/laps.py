@@ -410,35 +410,32 @@ def safety_car_impact(lap_times: DataFrame, pit_stops: DataFrame, factor: float
     ``places_changed`` sums, over drivers, the absolute position change into a neutralised
     lap n from lap n - 1 where both laps are recorded.
     """
-    slow = neutralized_laps(lap_times, factor).select(
-        F.col("race_id").alias("raceId"), "lap"
+    changed = F.when(F.col("prev_lap") == F.col("lap") - 1, F.abs(F.col("prev_position") - F.col("position")))
+    slow = (
+        _with_previous_lap(laps_by_race(lap_times), factor)
+        .where("neutralized")
+        .groupBy("raceId", "lap")
+        .agg(F.sum(changed).alias("places"))
     )
-    stops = (
-        unique_pit_stops(pit_stops)
-        .join(slow, ["raceId", "lap"], "left_semi")
-        .groupBy("raceId")
-        .agg(F.count(F.lit(1)).alias("pit_stops"))
+    stops = unique_pit_stops(pit_stops).groupBy("raceId", "lap").agg(F.count(F.lit(1)).alias("stops"))
+    return slow.join(stops, ["raceId", "lap"], "left").groupBy(F.col("raceId").alias("race_id")).agg(
+        F.count(F.lit(1)).alias("neutralized_laps"),
+        F.coalesce(F.sum("stops"), F.lit(0)).cast("bigint").alias("pit_stops"),
+        F.coalesce(F.sum("places"), F.lit(0)).cast("bigint").alias("places_changed"),
     )
+
+
+def _with_previous_lap(laps: DataFrame, factor: float) -> DataFrame:
+    """``laps`` with the driver's ``prev_lap`` and ``prev_position``, and whether the field was
+    ``neutralized`` on the lap. Laps clustered by race are not shuffled again."""
     by_lap = Window.partitionBy("raceId", "driverId").orderBy("lap")
-    moves = (
-        laps_by_race(lap_times)
+    lap_median = F.median("milliseconds").over(Window.partitionBy("raceId", "lap"))
+    race_median = F.median("milliseconds").over(Window.partitionBy("raceId"))
+    return (
+        laps.where(F.col("raceId").isNotNull())
         .withColumn("prev_lap", F.lag("lap").over(by_lap))
         .withColumn("prev_position", F.lag("position").over(by_lap))
-        .where(F.col("prev_lap") == F.col("lap") - 1)
-        .join(slow, ["raceId", "lap"], "left_semi")
-        .groupBy("raceId")
-        .agg(F.sum(F.abs(F.col("prev_position") - F.col("position"))).alias("places"))
-    )
-    return (
-        slow.groupBy("raceId").agg(F.count(F.lit(1)).alias("neutralized_laps"))
-        .join(stops, "raceId", "left")
-        .join(moves, "raceId", "left")
-        .select(
-            F.col("raceId").alias("race_id"),
-            "neutralized_laps",
-            F.coalesce("pit_stops", F.lit(0)).cast("bigint").alias("pit_stops"),
-            F.coalesce("places", F.lit(0)).cast("bigint").alias("places_changed"),
-        )
+        .withColumn("neutralized", F.coalesce(lap_median > F.lit(factor) * race_median, F.lit(False)))
     )
 
 
@@ -473,17 +470,25 @@ def overtakes_under_green(
     neutralised lap of the race (as ``neutralized_laps`` finds them), and the driver made no
     pit stop on lap n or n - 1. ``laps_compared`` counts such laps.
     """
-    slow = neutralized_laps(lap_times, factor).select(F.col("race_id").alias("raceId"), "lap")
-    pits = unique_pit_stops(pit_stops).select("raceId", "driverId", "lap").distinct()
-    by_lap = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    columns = ["raceId", "driverId", "lap", "position", "milliseconds"]
+    nothing = F.lit(None).cast("int")
+    pits = pit_stops.where(F.col("driverId").isNotNull()).select(
+        "raceId", "driverId", "lap", nothing.alias("position"), nothing.alias("milliseconds"), F.lit(True).alias("pit")
+    )
+    laps = (
+        lap_times.select(*columns, F.lit(False).alias("pit")).unionByName(pits)
+        .repartition("raceId")
+        .groupBy("raceId", "driverId", "lap")
+        .agg(
+            F.max("position").alias("position"), F.max("milliseconds").alias("milliseconds"),
+            F.max("pit").alias("pit"), F.min("pit").alias("unrecorded"),
+        )
+        .where(~F.col("unrecorded"))
+    )
+    prev_pit = F.lag("pit").over(Window.partitionBy("raceId", "driverId").orderBy("lap"))
     moves = (
-        laps_by_race(lap_times)
-        .withColumn("prev_lap", F.lag("lap").over(by_lap))
-        .withColumn("prev_position", F.lag("position").over(by_lap))
-        .where(F.col("prev_lap") == F.col("lap") - 1)
-        .join(slow, ["raceId", "lap"], "left_anti")
-        .join(pits, ["raceId", "driverId", "lap"], "left_anti")
-        .join(pits.withColumnRenamed("lap", "prev_lap"), ["raceId", "driverId", "prev_lap"], "left_anti")
+        _with_previous_lap(laps.withColumn("prev_pit", prev_pit), factor)
+        .where((F.col("prev_lap") == F.col("lap") - 1) & ~F.col("neutralized") & ~F.col("pit") & ~F.col("prev_pit"))
         .withColumn("change", F.col("prev_position") - F.col("position"))
     )
     season = races.select("raceId", F.col("year").alias("race_year"))

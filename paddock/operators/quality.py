@@ -171,25 +171,22 @@ def lap_count_mismatch(results: DataFrame, lap_times: DataFrame) -> DataFrame:
     recorded = lap_times.groupBy("raceId", "driverId").agg(
         F.countDistinct("lap").alias("recorded_laps")
     )
-    raced = recorded.select("raceId").distinct()
     entered = (
-        results.where(F.col("driverId").isNotNull())
+        results.where(F.col("driverId").isNotNull() & F.col("raceId").isNotNull())
         .select("raceId", "driverId", "laps")
         .distinct()
-        .join(raced, "raceId", "left_semi")
     )
-    compared = entered.join(recorded, ["raceId", "driverId"], "left").select(
-        "raceId", "driverId", "laps",
-        F.coalesce("recorded_laps", F.lit(0).cast("bigint")).alias("recorded_laps"),
-    ).where(F.col("laps").isNull() | (F.col("laps") != F.col("recorded_laps")))
-    unmatched = recorded.join(
-        entered.select("raceId", "driverId"), ["raceId", "driverId"], "left_anti"
-    ).select("raceId", "driverId", F.lit(None).cast("double").alias("laps"), "recorded_laps")
-    return compared.unionByName(unmatched).select(
-        F.col("raceId").alias("race_id"),
-        F.col("driverId").alias("driver_id"),
-        F.col("laps").alias("result_laps"),
-        "recorded_laps",
+    counted = F.coalesce("recorded_laps", F.lit(0).cast("bigint"))
+    return (
+        entered.join(recorded, ["raceId", "driverId"], "full_outer")
+        .withColumn("has_laps", F.max("recorded_laps").over(Window.partitionBy("raceId")).isNotNull())
+        .where(F.col("has_laps") & (F.col("laps").isNull() | (F.col("laps") != counted)))
+        .select(
+            F.col("raceId").alias("race_id"),
+            F.col("driverId").alias("driver_id"),
+            F.col("laps").alias("result_laps"),
+            counted.alias("recorded_laps"),
+        )
     )
 
 

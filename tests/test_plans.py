@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from paddock.operators import laps
+from paddock.operators import laps, quality
 from paddock.operators import presentation as P
 from paddock.plans import jobs, pipeline, seasons
 from paddock.sources.raw import RawArchive
@@ -46,3 +46,13 @@ def test_lap_work_shuffles_laps_once(spark, sf_small):
     plan = _plan(laps.gap_to_leader(RawArchive(spark, sf_small).lap_times))
     tree = plan.split("\n\n")[0]
     assert len(re.findall(r"Exchange \(\d+\)", tree)) == 1
+
+
+def test_lap_reports_read_the_lap_table_once(spark, sf_small):
+    raw = RawArchive(spark, sf_small)
+    for report in (
+        laps.safety_car_impact(raw.lap_times, raw.pit_stops),
+        laps.overtakes_under_green(raw.lap_times, raw.pit_stops, raw.races),
+        quality.lap_count_mismatch(raw.results, raw.lap_times),
+    ):
+        assert len(re.findall(r"Location: .*lap_times\.parquet", _plan(report))) == 1
