@@ -52,6 +52,9 @@ def teammate_components(results: DataFrame) -> DataFrame:
     label among its cars. Labels start as the driver's own id, so a component ends labelled by
     its smallest id. Each iteration also follows a label to that driver's own label, so their
     number grows with the logarithm of the longest chain; it stops when no label moves.
+
+    Labels are joined by sorting (``merge``). Broadcasting them would send every driver of the archive
+    through the driver process several times a step.
     """
     seats = (
         results.where(F.col("driverId").isNotNull())
@@ -68,16 +71,16 @@ def teammate_components(results: DataFrame) -> DataFrame:
 def _propagate_labels(steps: "_Steps", seats: DataFrame) -> DataFrame:
     labels, _ = steps.cut(seats.select("driverId").distinct().withColumn("label", F.col("driverId")))
     while True:
-        car_label = seats.join(labels, "driverId").groupBy("raceId", "constructorId").agg(
+        car_label = seats.join(labels.hint("merge"), "driverId").groupBy("raceId", "constructorId").agg(
             F.min("label").alias("car_label")
         )
-        pulled = seats.join(car_label, ["raceId", "constructorId"]).groupBy("driverId").agg(
+        pulled = seats.join(car_label.hint("merge"), ["raceId", "constructorId"]).groupBy("driverId").agg(
             F.min("car_label").alias("pulled")
         )
         onward = labels.select(F.col("driverId").alias("pulled"), F.col("label").alias("end"))
-        moved = labels.join(pulled, "driverId", "left").withColumn(
+        moved = labels.join(pulled.hint("merge"), "driverId", "left").withColumn(
             "pulled", F.least("label", F.coalesce("pulled", "label"))
-        ).join(onward, "pulled").select(
+        ).join(onward.hint("merge"), "pulled").select(
             "driverId", "end", (F.col("end") < F.col("label")).alias("changed")
         ).withColumnRenamed("end", "label")
         moved, (changed,) = steps.cut(moved, F.count_if("changed"))
@@ -86,7 +89,7 @@ def _propagate_labels(steps: "_Steps", seats: DataFrame) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     done, _ = steps.cut(
-        labels.join(sizes, "label").select(
+        labels.join(sizes.hint("merge"), "label").select(
             F.col("driverId").alias("driver_id"),
             F.col("label").alias("component_id"),
             "component_size",
@@ -127,22 +130,22 @@ def _spread(steps: "_Steps", seats: DataFrame, champion: int) -> DataFrame:
     while found:
         distance += 1
         last = reached.where(F.col("distance") == distance - 1)
-        cars = seats.join(last, "driverId", "left_semi").select(*car).distinct()
+        cars = seats.join(last.hint("merge"), "driverId", "left_semi").select(*car).distinct()
         level = (
-            seats.join(cars, car, "left_semi").select("driverId").distinct()
-            .join(reached, "driverId", "left_anti").withColumn("distance", F.lit(distance))
+            seats.join(cars.hint("merge"), car, "left_semi").select("driverId").distinct()
+            .join(reached.hint("merge"), "driverId", "left_anti").withColumn("distance", F.lit(distance))
         )
         level, (found,) = steps.cut(level, F.count(F.lit(1)))
         reached = reached.union(level)
     # A car's drivers differ by one step at most, so the nearest of them is next for all others.
-    placed, _ = steps.cut(seats.join(reached, "driverId"))
+    placed, _ = steps.cut(seats.join(reached.hint("merge"), "driverId"))
     nearest = placed.groupBy(*car).agg(F.min(F.struct("distance", "driverId")).alias("nearest"))
     onward = (
-        placed.join(nearest, car).where(F.col("distance") > F.col("nearest.distance"))
+        placed.join(nearest.hint("merge"), car).where(F.col("distance") > F.col("nearest.distance"))
         .groupBy("driverId").agg(F.min("nearest.driverId").alias("next_driver_id"))
     )
     done, _ = steps.cut(
-        drivers.join(reached, "driverId", "left").join(onward, "driverId", "left")
+        drivers.join(reached.hint("merge"), "driverId", "left").join(onward.hint("merge"), "driverId", "left")
         .select(F.col("driverId").alias("driver_id"), F.col("distance").cast("int"), "next_driver_id")
     )
     return done

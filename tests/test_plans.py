@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from paddock.operators import laps, quality
+from paddock.operators import laps, quality, ratings
 from paddock.operators import presentation as P
 from paddock.plans import jobs, pipeline, seasons
 from paddock.sources.raw import RawArchive
@@ -56,3 +56,18 @@ def test_lap_reports_read_the_lap_table_once(spark, sf_small):
         quality.lap_count_mismatch(raw.results, raw.lap_times),
     ):
         assert len(re.findall(r"Location: .*lap_times\.parquet", _plan(report))) == 1
+
+
+def test_networks_of_team_mates_are_never_broadcast(spark, monkeypatch):
+    plans, cut = [], ratings._Steps.cut
+
+    def noting(steps, df, *measures):
+        plans.append(_plan(df))
+        return cut(steps, df, *measures)
+
+    monkeypatch.setattr(ratings._Steps, "cut", noting)
+    seats = spark.createDataFrame([(1, 1, 1), (2, 1, 1), (2, 2, 1), (3, 2, 1)], "driverId long, raceId long, constructorId long")
+    assert {tuple(r) for r in ratings.teammate_components(seats).collect()} == {(d, 1, 3) for d in (1, 2, 3)}
+    assert {tuple(r) for r in ratings.driver_distance(seats).collect()} == {(1, 0, None), (2, 1, 1), (3, 2, 2)}
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
