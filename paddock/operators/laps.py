@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.common import flag_count, laps_by_race, unique_pit_stops
+from paddock.operators.common import flag_count, laps_by_race, race_partitions, unique_pit_stops
 
 def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
     """The fastest lap of each race with its driver and lap number; ties are all kept.
@@ -132,7 +132,8 @@ def stint_laps(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     )
     marked = (
         lap_times.select("raceId", "driverId", "lap", "milliseconds", F.lit(0).alias("is_pit")).unionByName(pits)
-        .repartition("raceId").dropDuplicates(["raceId", "driverId", "lap", "is_pit"])
+        .repartition(race_partitions(lap_times, pit_stops), "raceId")
+        .dropDuplicates(["raceId", "driverId", "lap", "is_pit"])
     )
     before = (
         Window.partitionBy("raceId", "driverId")
@@ -218,7 +219,7 @@ def lap_gaps(lap_times: DataFrame) -> DataFrame:
     sentinel = laps.groupBy("raceId", "driverId").agg(
         (F.floor(F.max("lap")) + 1).cast("int").alias("n")
     )
-    marks = whole.unionByName(sentinel).repartition("raceId").distinct()
+    marks = whole.unionByName(sentinel).repartition(race_partitions(lap_times), "raceId").distinct()
     prev = F.lag("n", 1, 0).over(Window.partitionBy("raceId", "driverId").orderBy("n"))
     gaps = marks.withColumn("prev", prev).where(F.col("n") - F.col("prev") > 1)
     return gaps.select(
@@ -239,7 +240,7 @@ def dedupe_lap_times(lap_times: DataFrame) -> DataFrame:
             "time",
             "milliseconds",
         )
-        .repartition("race_id")
+        .repartition(race_partitions(lap_times), "race_id")
         .distinct()
     )
 
@@ -477,7 +478,7 @@ def overtakes_under_green(
     )
     laps = (
         lap_times.select(*columns, F.lit(False).alias("pit")).unionByName(pits)
-        .repartition("raceId")
+        .repartition(race_partitions(lap_times, pit_stops), "raceId")
         .groupBy("raceId", "driverId", "lap")
         .agg(
             F.max("position").alias("position"), F.max("milliseconds").alias("milliseconds"),

@@ -6,7 +6,9 @@ import contextlib
 import io
 import re
 
-from paddock.operators import laps, quality, ratings
+import pytest
+
+from paddock.operators import common, laps, quality, ratings
 from paddock.operators import presentation as P
 from paddock.plans import jobs, pipeline, seasons
 from paddock.sources.raw import RawArchive
@@ -71,3 +73,14 @@ def test_networks_of_team_mates_are_never_broadcast(spark, monkeypatch):
     assert {tuple(r) for r in ratings.driver_distance(seats).collect()} == {(1, 0, None), (2, 1, 1), (3, 2, 2)}
     assert any("SortMergeJoin" in plan for plan in plans)
     assert not any("Broadcast" in plan for plan in plans)
+
+
+REPORTS_BY_RACE = [
+    "overtakes_under_green",
+]
+
+
+@pytest.mark.parametrize("report", REPORTS_BY_RACE)
+def test_more_laps_are_clustered_in_more_partitions(spark, sf_small, monkeypatch, report):
+    monkeypatch.setattr(common, "partitions_for", lambda rows: rows // 1000)
+    assert re.search(r"hashpartitioning\(raceId#\d+L?, 13\)", _plan(getattr(jobs, report)(spark, sf_small)))
