@@ -78,6 +78,7 @@ def test_networks_of_team_mates_are_never_broadcast(spark, monkeypatch):
 REPORTS_BY_RACE = [
     "overtakes_under_green",
     "lap_time_forecast",
+    "safety_car_impact",
 ]
 
 
