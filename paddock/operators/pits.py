@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import whole_number
-from paddock.operators.common import unique_pit_stops, unique_results
+from paddock.operators.common import race_partitions, unique_pit_stops, unique_results
 
 # Stops this long or longer happened during a race suspension, not a normal service.
 SUSPENSION_MS = 60000
@@ -124,7 +124,8 @@ def undercut_attempts(lap_times: DataFrame, pit_stops: DataFrame, within: int =
         lap_times.select("raceId", "driverId", "lap", "position", F.lit(False).alias("is_stop"))
         .unionByName(pit_stops.select("raceId", "driverId", "lap", F.lit(None).cast("int").alias("position"),
                                       F.lit(True).alias("is_stop")))
-        .repartition("raceId").dropDuplicates(["raceId", "driverId", "lap", "is_stop"])
+        .repartition(race_partitions(lap_times, pit_stops), "raceId")
+        .dropDuplicates(["raceId", "driverId", "lap", "is_stop"])
     )
     own_race = Window.partitionBy("raceId", "driverId").orderBy("lap")
     later = own_race.rangeBetween(1, Window.unboundedFollowing)

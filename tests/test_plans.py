@@ -79,6 +79,7 @@ REPORTS_BY_RACE = [
     "overtakes_under_green",
     "lap_time_forecast",
     "safety_car_impact",
+    "undercut_attempts",
 ]
 
 
