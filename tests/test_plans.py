@@ -80,6 +80,7 @@ REPORTS_BY_RACE = [
     "lap_time_forecast",
     "safety_car_impact",
     "undercut_attempts",
+    "tyre_degradation",
 ]
 
 
