@@ -81,6 +81,7 @@ REPORTS_BY_RACE = [
     "safety_car_impact",
     "undercut_attempts",
     "tyre_degradation",
+    "gap_to_leader",
 ]
 
 
