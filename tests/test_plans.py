@@ -82,6 +82,7 @@ REPORTS_BY_RACE = [
     "undercut_attempts",
     "tyre_degradation",
     "gap_to_leader",
+    "overtakes_per_race",
 ]
 
 
