@@ -83,6 +83,7 @@ REPORTS_BY_RACE = [
     "tyre_degradation",
     "gap_to_leader",
     "overtakes_per_race",
+    "stints",
 ]
 
 
