@@ -84,6 +84,7 @@ REPORTS_BY_RACE = [
     "gap_to_leader",
     "overtakes_per_race",
     "stints",
+    "qualifying_to_race_pace",
 ]
 
 
