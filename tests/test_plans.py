@@ -85,6 +85,7 @@ REPORTS_BY_RACE = [
     "overtakes_per_race",
     "stints",
     "qualifying_to_race_pace",
+    "lap_gaps",
 ]
 
 
