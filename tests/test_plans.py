@@ -86,6 +86,7 @@ REPORTS_BY_RACE = [
     "stints",
     "qualifying_to_race_pace",
     "lap_gaps",
+    "lead_changes",
 ]
 
 
