@@ -87,6 +87,7 @@ REPORTS_BY_RACE = [
     "qualifying_to_race_pace",
     "lap_gaps",
     "lead_changes",
+    "driver_race_pace",
 ]
 
 
