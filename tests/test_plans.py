@@ -88,6 +88,7 @@ REPORTS_BY_RACE = [
     "lap_gaps",
     "lead_changes",
     "driver_race_pace",
+    "teammate_pace_gap",
 ]
 
 
