@@ -96,3 +96,11 @@ REPORTS_BY_RACE = [
 def test_more_laps_are_clustered_in_more_partitions(spark, sf_small, monkeypatch, report):
     monkeypatch.setattr(common, "partitions_for", lambda rows: rows // 1000)
     assert re.search(r"hashpartitioning\(raceId#\d+L?, 13\)", _plan(getattr(jobs, report)(spark, sf_small)))
+
+
+@pytest.mark.parametrize("report", ["strategy_patterns"])
+def test_reports_that_run_at_once_count_their_laps(spark, sf_small, monkeypatch, report):
+    counted = []
+    monkeypatch.setattr(common, "partitions_for", lambda rows: counted.append(rows) or 3)
+    getattr(jobs, report)(spark, sf_small)
+    assert max(counted) > 13_000
