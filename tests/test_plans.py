@@ -98,7 +98,7 @@ def test_more_laps_are_clustered_in_more_partitions(spark, sf_small, monkeypatch
     assert re.search(r"hashpartitioning\(raceId#\d+L?, 13\)", _plan(getattr(jobs, report)(spark, sf_small)))
 
 
-@pytest.mark.parametrize("report", ["strategy_patterns", "driver_car_effects"])
+@pytest.mark.parametrize("report", ["strategy_patterns", "driver_car_effects", "live_stints"])
 def test_reports_that_run_at_once_count_their_laps(spark, sf_small, monkeypatch, report):
     counted = []
     monkeypatch.setattr(common, "partitions_for", lambda rows: counted.append(rows) or 3)
