@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.common import race_partitions
 from paddock.operators.laps import neutralized_laps
 
 SHORTEST_PHASE = 5
@@ -25,7 +26,8 @@ def pace_changes(lap_times: DataFrame) -> DataFrame:
     """
     slow = neutralized_laps(lap_times).select(F.col("race_id").alias("raceId"), "lap")
     # The work is in the computing, so small tables are spread over a fixed number of partitions too.
-    partitions = int(lap_times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    at_least = int(lap_times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(at_least, race_partitions(lap_times))
     laps = (
         lap_times.select("raceId", "driverId", "lap", "milliseconds").join(slow, ["raceId", "lap"], "left_anti")
         .repartition(partitions, "raceId").dropDuplicates(["raceId", "driverId", "lap"])
@@ -36,14 +38,16 @@ def pace_changes(lap_times: DataFrame) -> DataFrame:
 def _phases_of_race(race: pd.DataFrame) -> pd.DataFrame:
     found = []
     race = race.sort_values(["driverId", "lap"])
-    for driver, own in race.groupby("driverId"):
-        laps, times = own["lap"].to_numpy(), own["milliseconds"].to_numpy(dtype=np.int64)
-        begins = cheapest_cut(times)
+    race_id, drivers, laps = race["raceId"].iloc[0], race["driverId"].to_numpy(), race["lap"].to_numpy()
+    times = race["milliseconds"].to_numpy(dtype=np.int64)
+    firsts = np.flatnonzero(np.append(True, drivers[1:] != drivers[:-1]))
+    own_times = np.split(times, firsts[1:])
+    for first, own, begins in zip(firsts, own_times, cheapest_cuts(own_times), strict=True):
         before = None
-        for phase, (begin, end) in enumerate(zip(begins, [*begins[1:], len(times)], strict=True), 1):
-            median = float(np.median(times[begin:end]))
+        for phase, (begin, end) in enumerate(zip(begins, [*begins[1:], len(own)], strict=True), 1):
+            median = float(np.median(own[begin:end]))
             found.append((
-                race["raceId"].iloc[0], driver, phase, laps[begin], laps[end - 1], end - begin, median,
+                race_id, drivers[first], phase, laps[first + begin], laps[first + end - 1], end - begin, median,
                 None if before is None else median - before,
             ))
             before = median
@@ -51,27 +55,56 @@ def _phases_of_race(race: pd.DataFrame) -> pd.DataFrame:
 
 
 def cheapest_cut(times: np.ndarray) -> list[int]:
-    """Where the phases begin. Worked out from the end: the best cut of the laps from each one on."""
-    n = len(times)
-    if n < 2 * SHORTEST_PHASE:
-        return [0]
-    cost = np.zeros((n, n + 1), dtype=np.int64)  # of a phase from one lap up to before another
-    for size in range(SHORTEST_PHASE, n + 1):
-        ordered = np.sort(np.lib.stride_tricks.sliding_window_view(times, size), axis=1)
-        differences = ordered[:, (size + 1) // 2:].sum(axis=1) - ordered[:, :size // 2].sum(axis=1)
-        begins = np.arange(n - size + 1)
-        cost[begins, begins + size] = differences
+    """Where the phases of one driver's laps begin."""
+    return cheapest_cuts([times])[0]
+
+
+def cheapest_cuts(drivers: list[np.ndarray]) -> list[list[int]]:
+    """Where the phases begin, for each driver of a race, all worked out side by side from the last lap back."""
+    n = max(map(len, drivers))
+    times = np.zeros((n, len(drivers)), dtype=np.int32)  # every driver's last lap comes last
+    for driver, own in enumerate(drivers):
+        times[n - len(own):, driver] = own
+    cost = _phase_costs(times)
     # From each lap on: the cost of the best cut, its number of phases, and where the next one begins.
-    best, phases, following = np.zeros(n + 1, dtype=np.int64), np.zeros(n + 1, dtype=np.int64), np.full(n + 1, n)
+    best, phases = np.zeros((2, n + 1, len(drivers)), dtype=np.int64)
+    following = np.full((n + 1, len(drivers)), n)
     best[n] = -PHASE_COST
     for begin in range(n - SHORTEST_PHASE, -1, -1):
         ends = np.append(np.arange(begin + SHORTEST_PHASE, n - SHORTEST_PHASE + 1), n)
         costs = cost[begin, ends] + PHASE_COST + best[ends]
-        ends = ends[costs == costs.min()]
-        best[begin] = costs.min()
-        following[begin] = ends[np.argmin(phases[ends])]
-        phases[begin] = 1 + phases[following[begin]]
-    begins = [0]
-    while following[begins[-1]] < n:
-        begins.append(int(following[begins[-1]]))
-    return begins
+        best[begin] = costs.min(axis=0)
+        fewest = np.where(costs == best[begin], phases[ends], n + 1)
+        following[begin] = ends[fewest.argmin(axis=0)]
+        phases[begin] = 1 + fewest.min(axis=0)
+    found = []
+    for after, own in zip(following.T.tolist(), drivers, strict=True):
+        begins = [n - len(own)]
+        while after[begins[-1]] < n:
+            begins.append(after[begins[-1]])
+        found.append([begin - begins[0] for begin in begins])
+    return found
+
+
+def _phase_costs(times: np.ndarray) -> np.ndarray:
+    """What a phase from one lap up to before another costs each driver.
+
+    All phases grow by a lap at a time. Their times stay sorted, and a further one adds its distance
+    to the middle of those before it.
+    """
+    n, drivers = times.shape
+    cost = np.zeros((n + 1, n + 1, drivers), dtype=np.int64)
+    total, ordered = np.zeros((n, drivers), dtype=np.int64), times[None]
+    for size in range(1, n):
+        new = times[size:]
+        total, ordered = total[:-1], ordered[:, :-1]
+        middle = np.clip(new, ordered[(size - 1) // 2], ordered[size // 2])
+        total = total + np.abs(new.astype(np.int64) - middle)
+        longer = np.empty((size + 1, *new.shape), dtype=times.dtype)
+        np.minimum(ordered, new, out=longer[:-1])
+        longer[-1] = new
+        np.maximum(longer[1:], ordered, out=longer[1:])
+        ordered = longer
+        begins = np.arange(n - size)
+        cost[begins, begins + size + 1] = total
+    return cost

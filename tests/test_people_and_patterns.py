@@ -87,6 +87,14 @@ def test_the_cheapest_cut(spread):
             assert phases.cheapest_cut(times) == min(map(cost, _cuts(n)))[2]
 
 
+def test_drivers_of_a_race_are_cut_as_if_alone():
+    chance = np.random.default_rng(5)
+    drivers = [90_000 + chance.integers(0, 4_000, n) + 3_000 * (np.arange(n) > n // 2) for n in (1, 4, 9, 10, 23, 60)]
+    cuts = phases.cheapest_cuts(drivers)
+    assert cuts == [phases.cheapest_cut(times) for times in drivers]
+    assert [len(cut) > 1 for cut in cuts[:3]] == [False] * 3 and len(cuts[-1]) > 1
+
+
 def test_phases_leave_out_neutralised_laps(spark):
     times = [90_000] * 4 + [99_000] + [90_000] * 3 + [180_000] * 2 + [90_000] * 3 + [93_000] * 7
     rows = [(1, d, float(lap + 1), 1, ms + d) for d in (3, 4) for lap, ms in enumerate(times)] * 2
