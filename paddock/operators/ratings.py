@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.common import entries, unique_results
 from paddock.sources.sinks import shared_root
-from paddock.tuning import partitions_for, shuffle_partitions
+from paddock.tuning import joins_in_place, partitions_for, shuffle_partitions
 
 
 class _Steps:
@@ -189,8 +189,9 @@ def head_to_head_pagerank(
 
     One power iteration needs, for each driver v and race, the sum of score(u) / W(u) over the
     drivers u behind v. Per race that is a suffix sum over the distinct orders, computed with a
-    window over one race's order levels, so no pair of drivers is ever materialised. Drivers
-    without out-edges spread their score evenly (the dangling term). Iterates until the L1
+    window over one race's order levels, so no pair of drivers is ever materialised. The entries
+    stay where they are, in blocks of races: a step sends a driver's score once to each block with
+    a race of theirs, and one sum back from it. Drivers without out-edges spread their score evenly (the dangling term). Iterates until the L1
     change is below ``tolerance``; the change shrinks at least by ``damping`` a step, so reaching
     ``max_iterations`` means a fault and raises an error instead of returning what there is.
     """
@@ -204,15 +205,19 @@ def head_to_head_pagerank(
     spark = results.sparkSession
     steps = _Steps(spark, "pagerank")
     seats, (rows,) = steps.cut(order.withColumn("n_ahead", ahead), F.count(F.lit(1)))
-    with shuffle_partitions(spark, partitions_for(rows)):
+    with shuffle_partitions(spark, partitions_for(rows)), joins_in_place(spark):
         return _power_iteration(steps, seats, damping, tolerance, max_iterations)
 
 
 def _power_iteration(
     steps: "_Steps", seats: DataFrame, damping: float, tolerance: float, max_iterations: int
 ) -> DataFrame:
-    # Clustered by race once; every step's per-race window and join reuse it.
-    seats = seats.repartition("raceId").persist()
+    # Races with ids near each other form a block, as mostly the same drivers enter them. Blocks are
+    # stored, so that they stay the same when a part of them is worked out again.
+    blocks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seats, _ = steps.cut(seats.repartitionByRange(blocks, "raceId").withColumn("block", F.spark_partition_id()))
+    seats = seats.repartition(blocks, "block").sortWithinPartitions("block", "driverId").persist()
+    routes = seats.select("driverId", "block").distinct().repartition(blocks, "driverId").persist()
     out_weight = seats.groupBy("driverId").agg(F.sum("n_ahead").alias("w"))
     drivers, (n,) = steps.cut(
         seats.select("driverId").distinct().join(out_weight, "driverId", "left")
@@ -227,7 +232,7 @@ def _power_iteration(
         drivers.withColumn("score", F.lit(1.0 / n)),
         F.sum(F.when(F.col("w") == 0, F.lit(1.0 / n)).otherwise(0.0)),
     )
-    behind = Window.partitionBy("raceId").orderBy(F.col("ord").desc()).rowsBetween(
+    behind = Window.partitionBy("block", "raceId").orderBy(F.col("ord").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     last_change, last_ratio, since_jump = None, None, 0
@@ -235,14 +240,15 @@ def _power_iteration(
         share = scores.select(
             "driverId", F.when(F.col("w") > 0, F.col("score") / F.col("w")).alias("share")
         )
+        sent = routes.join(share.hint("merge"), "driverId").repartition(blocks, "block")
         levels = (
-            seats.join(share, "driverId")
-            .groupBy("raceId", "ord")
+            seats.join(sent.hint("merge"), ["block", "driverId"])
+            .groupBy("block", "raceId", "ord")
             .agg(F.sum(F.coalesce("share", F.lit(0.0))).alias("level_share"))
             .withColumn("from_behind", F.coalesce(F.sum("level_share").over(behind), F.lit(0.0)))
         )
         incoming = (
-            seats.join(levels.select("raceId", "ord", "from_behind"), ["raceId", "ord"])
+            seats.join(levels.drop("level_share").hint("merge"), ["block", "raceId", "ord"])
             .groupBy("driverId")
             .agg(F.sum("from_behind").alias("incoming"))
         )
@@ -284,6 +290,7 @@ def _power_iteration(
         last_change, last_ratio = change, ratio
     else:
         raise RuntimeError(f"PageRank has not converged after {max_iterations} steps")
+    routes.unpersist()
     seats.unpersist()
     return scores.select(F.col("driverId").alias("driver_id"), "score")
 

@@ -23,12 +23,23 @@ def partitions_for(rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> i
 
 
 @contextlib.contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Run the enclosed actions with ``spark.sql.shuffle.partitions`` set to ``count``."""
-    key = "spark.sql.shuffle.partitions"
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(count))
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, previous)
+
+
+def shuffle_partitions(spark: SparkSession, count: int) -> contextlib.AbstractContextManager[None]:
+    """Run the enclosed actions with ``spark.sql.shuffle.partitions`` set to ``count``."""
+    return _setting(spark, "spark.sql.shuffle.partitions", str(count))
+
+
+def joins_in_place(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """Let joins on several keys in the enclosed actions use tables that are partitioned by one of them.
+
+    By default Spark shuffles such tables again for every join.
+    """
+    return _setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")

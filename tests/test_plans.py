@@ -60,7 +60,7 @@ def test_lap_reports_read_the_lap_table_once(spark, sf_small):
         assert len(re.findall(r"Location: .*lap_times\.parquet", _plan(report))) == 1
 
 
-def test_networks_of_team_mates_are_never_broadcast(spark, monkeypatch):
+def _plans_of_steps(monkeypatch) -> list[str]:
     plans, cut = [], ratings._Steps.cut
 
     def noting(steps, df, *measures):
@@ -68,6 +68,11 @@ def test_networks_of_team_mates_are_never_broadcast(spark, monkeypatch):
         return cut(steps, df, *measures)
 
     monkeypatch.setattr(ratings._Steps, "cut", noting)
+    return plans
+
+
+def test_networks_of_team_mates_are_never_broadcast(spark, monkeypatch):
+    plans = _plans_of_steps(monkeypatch)
     seats = spark.createDataFrame([(1, 1, 1), (2, 1, 1), (2, 2, 1), (3, 2, 1)], "driverId long, raceId long, constructorId long")
     assert {tuple(r) for r in ratings.teammate_components(seats).collect()} == {(d, 1, 3) for d in (1, 2, 3)}
     assert {tuple(r) for r in ratings.driver_distance(seats).collect()} == {(1, 0, None), (2, 1, 1), (3, 2, 2)}
@@ -75,6 +80,17 @@ def test_networks_of_team_mates_are_never_broadcast(spark, monkeypatch):
     assert not any("Broadcast" in plan for plan in plans)
 
 
+def test_pagerank_steps_leave_race_entries_in_place(spark, monkeypatch):
+    plans = _plans_of_steps(monkeypatch)
+    monkeypatch.setattr(ratings, "partitions_for", lambda rows: 3)
+    entries = [(race * 10 + d, race, d, float((d * race) % 5)) for race in range(1, 9) for d in range(1, 5)]
+    results = spark.createDataFrame(entries, "resultId long, raceId long, driverId long, positionOrder double")
+    assert sum(r.score for r in ratings.head_to_head_pagerank(results).collect()) == pytest.approx(1.0)
+    shuffled_by = set(re.findall(r"Arguments: hashpartitioning\((.*?), \d+\)", plans[-1]))
+    # The blocks of each driver (driverId, block) are found once, before the first step.
+    assert {re.sub(r"#\d+L?", "", keys) for keys in shuffled_by} <= {"driverId", "block", "driverId, block"}
+
+
 REPORTS_BY_RACE = [
     "overtakes_under_green",
     "lap_time_forecast",
