@@ -4,8 +4,9 @@ Lap and pit-stop rows arrive as files in a folder (or matching a glob), in store
 and repeated rows arrive like any other. Each job keeps its per-key state in Spark's state
 store, which the checkpoint makes durable, so a restarted query resumes where it stopped and
 no row is lost or counted twice. Nothing is dropped for lateness, so there is no watermark:
-state grows with the number of keys (race-driver pairs, races, or race-driver-lap rows), which
-a RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) keeps off the heap.
+state grows with the number of keys (race-driver pairs or races), which a RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``) keeps off the heap. Single laps are too many for
+that: the clean lap feed compares each batch with the laps it has stored.
 
 Keyed results are upserted into a key-bucketed Parquet table from ``foreachBatch``. The upsert
 is idempotent, so a micro-batch replayed after a failure leaves the sink as it was.
@@ -14,7 +15,7 @@ is idempotent, so a micro-batch replayed after a failure leaves the sink as it w
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -145,9 +146,21 @@ def fastest_laps(laps: DataFrame) -> DataFrame:
     )
 
 
-def unique_laps(laps: DataFrame) -> DataFrame:
-    """The lap feed with each race, driver and lap kept once, whenever a repeat arrives."""
-    return laps.dropDuplicates(["raceId", "driverId", "lap"]).select(
+def unique_laps(laps: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The lap feed with each race, driver and lap kept once, whenever a repeat arrives.
+
+    A stream keeps a state for every lap. A batch needs none: it leaves out the laps that are
+    ``stored`` already, of which only those in its own range of races are read.
+    """
+    key = {"race_id": "raceId", "driver_id": "driverId", "lap": "lap"}
+    if stored is not None:
+        first, last = laps.agg(F.min("raceId"), F.max("raceId")).first()
+        near = F.col("race_id").between(first, last) | F.col("race_id").isNull()
+        known = stored.where(near).select(*[F.col(k).alias(f"_{k}") for k in key])
+        laps = laps.join(known, [F.col(raw).eqNullSafe(F.col(f"_{k}")) for k, raw in key.items()], "left_anti")
+    if not laps.isStreaming:
+        laps = laps.repartition("raceId")
+    return laps.dropDuplicates(list(key.values())).select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         "lap",
@@ -245,15 +258,25 @@ def append_sink(
     checkpoint: str,
     available_now: bool = True,
     state_partitions: int | None = None,
+    new_rows: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start a query appending ``rows`` to a Parquet table; the file sink commits each batch
-    exactly once through its log, so a restart never writes a batch twice."""
-    writer = (
-        rows.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-    )
+    exactly once through its log, so a restart never writes a batch twice.
+
+    With ``new_rows``, the table itself is the memory of what has been written: each batch is passed to
+    it with the rows stored by earlier batches (None for the first), and what it returns is appended.
+    The table is then partitioned by the number of the batch (``change``), so a batch that is replayed
+    after a stop replaces what the first try left, and a sink belongs to one checkpoint.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = None
+        if batch_id > 0:
+            stored = batch.sparkSession.read.parquet(sink_path).where(F.col(CHANGE) < batch_id)
+        write_table(new_rows(batch, stored), f"{sink_path}/{CHANGE}={batch_id}")
+
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(write_batch) if new_rows else writer.format("parquet").option("path", sink_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return _start(rows.sparkSession, writer, state_partitions)
 

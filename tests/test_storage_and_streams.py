@@ -213,6 +213,41 @@ def test_streams_survive_a_restart_and_match_the_batch_answer(spark, sf_small, w
     assert_same(got, duck(sf_small), sql)
 
 
+def test_lap_feed_remembers_laps_by_its_table_and_keeps_no_state(spark):
+    run = _fresh("lap-feed")
+    schema = "raceId long, driverId long, lap double, position int, time string, milliseconds int"
+
+    def deliver(name: str, laps_in: list[tuple]) -> None:
+        rows = [(race, driver, float(lap), 1, "1:30.000", 90_000) for race, driver, lap in laps_in]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{run}/feed/{name}")
+
+    def run_once() -> list[tuple]:
+        source = live.lap_stream(spark, f"{run}/feed/*", files_per_batch=1)
+        live.append_sink(source, f"{run}/sink", f"{run}/checkpoint", new_rows=live.unique_laps).awaitTermination()
+        stored = spark.read.parquet(f"{run}/sink")
+        return sorted(map(tuple, stored.select("change", "race_id", "driver_id", "lap").collect()), key=str)
+
+    deliver("a", [(1, 7, 1), (1, 7, 1), (2, 7, 1), (None, 7, 1)])
+    first = [(0, 1, 7, 1.0), (0, 2, 7, 1.0), (0, None, 7, 1.0)]
+    assert run_once() == first
+    deliver("b", [(1, 7, 2), (1, 7, 1), (None, 7, 1), (3, 7, 1), (3, 7, 1)])
+    both = first + [(1, 1, 7, 2.0), (1, 3, 7, 1.0)]
+    assert run_once() == both
+    for name in ("1", ".1.crc"):  # as if the second batch had been stored but not yet committed
+        os.remove(f"{run}/checkpoint/commits/{name}")
+    assert run_once() == both
+    assert not os.path.exists(f"{run}/checkpoint/state")
+
+
+def test_deduplicated_lap_feed_runs_without_state(spark, sf_small, monkeypatch):
+    started = []
+    start = live.append_sink
+    monkeypatch.setattr(live, "append_sink", lambda *args, **more: started.append(start(*args, **more)) or started[-1])
+    jobs.stream_lap_dedupe(spark, sf_small)
+    assert started[0].lastProgress["numInputRows"] > 13_000
+    assert not started[0].lastProgress["stateOperators"]
+
+
 def test_job_registry_runs_the_stored_reports(spark, sf_small):
     df = jobs.race_results_peek(spark, sf_small)
     assert df.count() == 10
