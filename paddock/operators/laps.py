@@ -119,20 +119,21 @@ def gap_to_leader(lap_times: DataFrame) -> DataFrame:
     )
 
 
-def stint_laps(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+def stint_laps(lap_times: DataFrame, pit_stops: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every recorded lap with its stint number.
 
     Stint k holds the laps after the (k-1)-th distinct pit lap up to and including the k-th.
     Pit laps are merged into the lap stream as markers sorted just after the lap they share a
     number with, so a running count of markers gives each lap's stint without a range join. Laps and
-    markers are shuffled together, once, by race.
+    markers are shuffled together, once, by race, into ``partitions`` partitions. Without that number both
+    tables are counted first.
     """
     pits = pit_stops.where(F.col("lap").isNotNull()).select(
         "raceId", "driverId", "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("is_pit")
     )
     marked = (
         lap_times.select("raceId", "driverId", "lap", "milliseconds", F.lit(0).alias("is_pit")).unionByName(pits)
-        .repartition(race_partitions(lap_times, pit_stops), "raceId")
+        .repartition(partitions or race_partitions(lap_times, pit_stops), "raceId")
         .dropDuplicates(["raceId", "driverId", "lap", "is_pit"])
     )
     before = (
@@ -148,9 +149,9 @@ def stint_laps(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     )
 
 
-def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+def stints(lap_times: DataFrame, pit_stops: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each driver's race split into stints between pit stops: lap range, length, mean pace."""
-    return stint_laps(lap_times, pit_stops).groupBy(
+    return stint_laps(lap_times, pit_stops, partitions).groupBy(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stint"
     ).agg(
         F.min("lap").alias("first_lap"),

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from paddock.operators.common import race_partitions
 from paddock.operators.laps import stints
 from paddock.sources.keyed import CHANGE, create_empty_keyed_table, upsert
 from paddock.sources.schemas import LAP_TIMES, PIT_STOPS
 from paddock.sources.sinks import write_table
-from paddock.tuning import partitions_for, shuffle_partitions
+from paddock.tuning import partitions_for, read_partitions, shuffle_partitions
 
 
 def table_files(root: str, name: str) -> str:
@@ -44,6 +45,17 @@ def state_partitions_for(source_table: DataFrame) -> int:
     return partitions_for(source_table.count(), 1_000_000)
 
 
+def replay(source_table: DataFrame, start: Callable[[int], StreamingQuery]) -> None:
+    """Run a stream over a stored table to its end; ``start`` gets the number of state partitions.
+
+    The table is read in about as many tasks, so a longer one gives more tasks, not larger ones. Spark
+    reads a stream's files by the settings of the caller's session as it runs, hence until the end.
+    """
+    count = state_partitions_for(source_table)
+    with read_partitions(source_table.sparkSession, count):
+        start(count).awaitTermination()
+
+
 def lap_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw lap rows read as a stream from Parquet files at ``source`` (a folder or a glob)."""
     reader = spark.readStream.schema(LAP_TIMES)
@@ -217,6 +229,7 @@ def stints_sink(
     is about are worked out again from all that is stored of their races, so a lap or stop that comes
     late corrects them, however late. They replace what ``<root>/stints`` had of these drivers. Both
     tables are keyed by batch: one that is replayed after a stop replaces what the first try left.
+    Laps are shuffled into partitions sized by their number, so the memory of a task stays the same.
     The other arguments are those of ``upsert_sink``.
     """
     spark = laps.sparkSession
@@ -228,21 +241,25 @@ def stints_sink(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         own = batch.sparkSession
-        write_table(batch.dropDuplicates(columns), f"{root}/feed/{CHANGE}={batch_id}")
+        by_race = batch.repartition(race_partitions(batch), "raceId")
+        write_table(by_race.dropDuplicates(columns), f"{root}/feed/{CHANGE}={batch_id}")
         stored = own.read.schema(f"{batch.schema.toDDL()}, {CHANGE} long").parquet(f"{root}/feed")
         new = stored.where(F.col(CHANGE) == batch_id)
         first, last = new.agg(F.min("raceId"), F.max("raceId")).first()
-        drivers = new.select("raceId", "driverId").distinct()
         known = stored.where((F.col(CHANGE) <= batch_id) & F.col("raceId").between(first, last))
-        stints = _stints_of(known.join(drivers, ["raceId", "driverId"], "left_semi"))
-        upsert(stints, f"{root}/stints", STINT_KEY, change=batch_id + 1, one_row_per_key=False)
+        partitions = race_partitions(known)
+        driver = ["raceId", "driverId"]
+        drivers = new.select(driver).distinct().repartition(partitions, *driver)
+        # Spark would move a semi join before the repartition, into partitions that grow with the feed.
+        known = known.repartition(partitions, *driver).join(drivers, driver)
+        upsert(_stints_of(known, partitions), f"{root}/stints", STINT_KEY, change=batch_id + 1, one_row_per_key=False)
 
     writer = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(spark, writer.trigger(availableNow=True) if available_now else writer, state_partitions)
 
 
-def _stints_of(feed: DataFrame) -> DataFrame:
-    return stints(feed.where("stop is null"), feed.where("stop is not null"))
+def _stints_of(feed: DataFrame, partitions: int | None = None) -> DataFrame:
+    return stints(feed.where("stop is null"), feed.where("stop is not null"), partitions)
 
 
 def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:

@@ -24,12 +24,15 @@ def partitions_for(rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> i
 
 @contextlib.contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    previous = spark.conf.get(key)
+    previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def shuffle_partitions(spark: SparkSession, count: int) -> contextlib.AbstractContextManager[None]:
@@ -37,6 +40,14 @@ def shuffle_partitions(spark: SparkSession, count: int) -> contextlib.AbstractCo
     return _setting(spark, "spark.sql.shuffle.partitions", str(count))
 
 
+def read_partitions(spark: SparkSession, count: int) -> contextlib.AbstractContextManager[None]:
+    """Let the enclosed actions read files in about ``count`` tasks or more.
+
+    By default Spark sizes these tasks by bytes, and well compressed files hold very many rows in few bytes.
+    """
+    return _setting(spark, "spark.sql.files.minPartitionNum", str(count))
+
+
 def joins_in_place(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
     """Let joins on several keys in the enclosed actions use tables that are partitioned by one of them.
 

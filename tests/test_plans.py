@@ -12,6 +12,7 @@ from paddock.operators import common, laps, quality, ratings
 from paddock.operators import presentation as P
 from paddock.plans import jobs, pipeline, seasons
 from paddock.sources.raw import RawArchive
+from paddock.streaming import live
 
 
 def _plan(df) -> str:
@@ -120,3 +121,35 @@ def test_reports_that_run_at_once_count_their_laps(spark, sf_small, monkeypatch,
     monkeypatch.setattr(common, "partitions_for", lambda rows: counted.append(rows) or 3)
     getattr(jobs, report)(spark, sf_small)
     assert max(counted) > 13_000
+
+
+def test_a_longer_lap_feed_gives_more_tasks_not_larger_ones(spark, sf_small, monkeypatch):
+    reads, plans, write, upsert = [], [], live.write_table, live.upsert
+
+    def partitions_of_feed(*tables):
+        reads.append(tables[0].rdd.getNumPartitions())
+        return 13
+
+    def write_feed(df, path):
+        plans.append(_plan(df))
+        write(df, path)
+
+    def write_stints(df, *args, **options):
+        plans.append(_plan(df))
+        upsert(df, *args, **options)
+
+    monkeypatch.setattr(live, "partitions_for", lambda *_: 20)
+    monkeypatch.setattr(live, "race_partitions", partitions_of_feed, raising=False)
+    monkeypatch.setattr(live, "write_table", write_feed)
+    monkeypatch.setattr(live, "upsert", write_stints)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1024")  # so that small files are split too
+    try:
+        jobs.live_stints(spark, sf_small)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert reads and reads[0] >= 20
+    feed, stints = (re.findall(r"hashpartitioning\((.*?), (\d+)\)", plan) for plan in plans)
+    assert {count for _, count in feed} == {"13"}
+    # Only the batch's drivers, listed once for laps and once for stops, are found in the stream's own partitions.
+    assert sorted(count for _, count in stints) == ["13"] * 5 + ["20"] * 2
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
