Shuffle the laps of pace_changes once instead of four times

Symptom: pace_changes shuffled 467 MB for 0.08 GB of laps. The lap table was read and shuffled twice by race to find neutralised laps, once by race and lap to leave them out, and again by race to find the phases.
Evidence: The plan held four exchanges of all laps, none of them shared, as the joins put different NULL filters below them. Over 13.1 million laps: 467 MB written and read, 65.6 million rows read, 2,942 CPU seconds a GB, 169 MB at most in a task.
Fix: neutralized_laps finds the median of a race with a window over its laps instead of a join. pace_changes takes laps and neutralised laps from the same partitions and hands both of a race to one function, so one exchange serves all. Partitions are half as large, as a task now holds its laps twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3358 -> 3067 s, shuffle 4.49 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.36 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 772 -> 436 MB; at 6 GB of input CPU 18262 -> 16823 s, shuffle 27.56 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 2.14 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 571 -> 436 MB; with hot keys, at 1 GB of input CPU 3222 -> 3409 s, shuffle 4.49 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.36 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 772 -> 436 MB.

@@ -32,9 +32,13 @@ def unique_pit_stops(pit_stops: DataFrame) -> DataFrame:
     return pit_stops.dropDuplicates(["raceId", "driverId", "stop"])
 
 
-def laps_by_race(lap_times: DataFrame) -> DataFrame:
-    """Lap rows, one per race-driver-lap, hash-clustered by race for the work that follows."""
-    return lap_times.repartition(race_partitions(lap_times), "raceId").dropDuplicates(["raceId", "driverId", "lap"])
+def laps_by_race(lap_times: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Lap rows, one per race-driver-lap, hash-clustered by race for the work that follows.
+
+    They go into ``partitions`` partitions. Without that number the laps are counted first.
+    """
+    partitions = partitions or race_partitions(lap_times)
+    return lap_times.repartition(partitions, "raceId").dropDuplicates(["raceId", "driverId", "lap"])
 
 
 def race_partitions(*tables: DataFrame) -> int:

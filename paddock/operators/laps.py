@@ -186,24 +186,21 @@ def tyre_degradation(lap_times: DataFrame, pit_stops: DataFrame, min_laps: int =
     )
 
 
-def neutralized_laps(lap_times: DataFrame, factor: float = 1.25) -> DataFrame:
+def neutralized_laps(lap_times: DataFrame, factor: float = 1.25, partitions: int | None = None) -> DataFrame:
     """Laps whose median time exceeds ``factor`` times the race's median: the field slowed.
 
-    Both medians are exact. The race median is computed per race and joined back to the
-    per-lap medians of the same race; both sides are already clustered by race.
+    Both medians are exact. The race's median is found beside its laps, which are clustered by race
+    already, so the laps are read and shuffled once. A lap of no known race has no median to exceed.
+    ``partitions`` is that of ``laps_by_race``.
     """
-    laps = laps_by_race(lap_times)
-    race = laps.groupBy("raceId").agg(F.median("milliseconds").alias("race_median_ms"))
-    per_lap = laps.groupBy("raceId", "lap").agg(
-        F.count(F.lit(1)).alias("drivers"), F.median("milliseconds").alias("lap_median_ms")
-    )
-    return (
-        per_lap.join(race, "raceId", "inner")
-        .where(F.col("lap_median_ms") > F.lit(factor) * F.col("race_median_ms"))
-        .select(
-            F.col("raceId").alias("race_id"), "lap", "drivers", "lap_median_ms", "race_median_ms"
-        )
-    )
+    race_median = F.when(F.col("raceId").isNotNull(), F.median("milliseconds").over(Window.partitionBy("raceId")))
+    laps = laps_by_race(lap_times, partitions).withColumn("race_median_ms", race_median)
+    per_lap = laps.groupBy(F.col("raceId").alias("race_id"), "lap").agg(
+        F.count(F.lit(1)).alias("drivers"),
+        F.median("milliseconds").alias("lap_median_ms"),
+        F.first("race_median_ms").alias("race_median_ms"),
+    )
+    return per_lap.where(F.col("lap_median_ms") > F.lit(factor) * F.col("race_median_ms"))
 
 
 def lap_gaps(lap_times: DataFrame) -> DataFrame:

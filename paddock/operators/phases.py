@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators.common import race_partitions
+from paddock.operators.common import laps_by_race, race_partitions
 from paddock.operators.laps import neutralized_laps
 
 SHORTEST_PHASE = 5
@@ -22,22 +22,23 @@ def pace_changes(lap_times: DataFrame) -> DataFrame:
     first; no phase has fewer than ``SHORTEST_PHASE`` laps. The cheapest cut holds; among equals the one
     with the fewest phases, then with the earliest beginnings. One slow lap costs less than a phase of
     its own, so only lasting shifts show. ``shift_ms`` is the change of the median from the phase before.
-    A race's laps are handled together; they are as many as its cars can drive.
+    A race's laps are handled together; they are as many as its cars can drive. Neutralised laps are
+    found in the same partitions, so the laps are shuffled once.
     """
-    slow = neutralized_laps(lap_times).select(F.col("race_id").alias("raceId"), "lap")
     # The work is in the computing, so small tables are spread over a fixed number of partitions too.
     at_least = int(lap_times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(at_least, race_partitions(lap_times))
-    laps = (
-        lap_times.select("raceId", "driverId", "lap", "milliseconds").join(slow, ["raceId", "lap"], "left_anti")
-        .repartition(partitions, "raceId").dropDuplicates(["raceId", "driverId", "lap"])
-    )
-    return laps.groupBy("raceId").applyInPandas(_phases_of_race, COLUMNS)
-
-
-def _phases_of_race(race: pd.DataFrame) -> pd.DataFrame:
-    found = []
-    race = race.sort_values(["driverId", "lap"])
+    # A task holds its laps twice, once to find the neutralised ones, so it gets half as many.
+    partitions = max(at_least, 2 * race_partitions(lap_times))
+    slow = neutralized_laps(lap_times, partitions=partitions).select("race_id", F.col("lap").alias("slow_lap"))
+    laps = laps_by_race(lap_times, partitions).select("raceId", "driverId", "lap", "milliseconds")
+    return laps.groupBy("raceId").cogroup(slow.groupBy("race_id")).applyInPandas(_phases_of_race, COLUMNS)
+
+
+def _phases_of_race(race: pd.DataFrame, slow: pd.DataFrame) -> pd.DataFrame:
+    found, names = [], [column.split()[0] for column in COLUMNS.split(", ")]
+    race = race[~race["lap"].isin(slow["slow_lap"].dropna())].sort_values(["driverId", "lap"])
+    if race.empty:
+        return pd.DataFrame(columns=names)
     race_id, drivers, laps = race["raceId"].iloc[0], race["driverId"].to_numpy(), race["lap"].to_numpy()
     times = race["milliseconds"].to_numpy(dtype=np.int64)
     firsts = np.flatnonzero(np.append(True, drivers[1:] != drivers[:-1]))
@@ -51,7 +52,7 @@ def _phases_of_race(race: pd.DataFrame) -> pd.DataFrame:
                 None if before is None else median - before,
             ))
             before = median
-    return pd.DataFrame(found, columns=[column.split()[0] for column in COLUMNS.split(", ")])
+    return pd.DataFrame(found, columns=names)
 
 
 def cheapest_cut(times: np.ndarray) -> list[int]:

@@ -106,6 +106,18 @@ def test_phases_leave_out_neutralised_laps(spark):
     ]
 
 
+def test_phases_of_odd_races(spark):
+    unknown = [(None, 3, lap, 1, ms) for lap, ms in ((1.0, 90_000), (2.0, 90_000), (3.0, 180_000))]
+    unnumbered = [(1, 3, lap, 1, ms) for lap, ms in ((1.0, 90_000), (2.0, 90_000), (3.0, 180_000), (None, 180_000))]
+    all_slow = [(2, 3, float(lap), 1, -10) for lap in range(3)]  # made up: each lap exceeds 1.25 times the median
+    laps = spark.createDataFrame(
+        unknown + unnumbered + all_slow, "raceId long, driverId long, lap double, position int, milliseconds int")
+    assert {(r.race_id, r.laps, r.median_ms) for r in phases.pace_changes(laps).collect()} == {
+        (None, 3, 90_000.0),  # laps of no known race are never neutralised
+        (1, 3, 90_000.0),  # nor is a lap without a number left out
+    }
+
+
 # ---------------------------------------------------------------- ranges of chance
 
 

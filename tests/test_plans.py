@@ -61,6 +61,16 @@ def test_lap_reports_read_the_lap_table_once(spark, sf_small):
         assert len(re.findall(r"Location: .*lap_times\.parquet", _plan(report))) == 1
 
 
+def test_phases_and_neutralised_laps_share_one_shuffle_of_the_laps(spark, sf_small):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else shared shuffles are found only as it runs
+    try:
+        tree = _plan(jobs.pace_changes(spark, sf_small)).split("\n\n")[0]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(re.findall(r" Exchange \(\d+\)", tree)) == len(re.findall(r"Scan parquet", tree)) == 1
+    assert "ReusedExchange" in tree
+
+
 def _plans_of_steps(monkeypatch) -> list[str]:
     plans, cut = [], ratings._Steps.cut
 
