@@ -115,31 +115,36 @@ FASTEST_STATE = "best_ms int, holders string"
 def _fastest_per_race(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """State per race: the best time so far and every (driver, lap) that set it."""
+    """State per race: the best time so far and every (driver, lap) that set it.
+
+    A feed has many races of few laps each, so the cost is in the calls, not in the rows: the laps at
+    the best time are picked from plain arrays, without frames in between.
+    """
     best, holders = None, set()
     if state.exists:
         best, encoded = state.get
         holders = {tuple(h) for h in json.loads(encoded)}
     for pdf in batches:
-        pdf = pdf.dropna(subset=["milliseconds"])
-        if pdf.empty:
+        low = pdf["milliseconds"].min()  # passes over NULLs
+        if pd.isna(low):
             continue
-        low = int(pdf["milliseconds"].min())
-        at_low = pdf[pdf["milliseconds"] == low]
-        pairs = {(int(d), float(lap)) for d, lap in zip(at_low["driverId"], at_low["lap"])}
+        at_low = pdf["milliseconds"].to_numpy() == low
+        drivers, laps = pdf["driverId"].to_numpy()[at_low], pdf["lap"].to_numpy()[at_low]
+        pairs = {(int(d), float(lap)) for d, lap in zip(drivers, laps)}
         if best is None or low < best:
-            best, holders = low, pairs
+            best, holders = int(low), pairs
         elif low == best:
             holders |= pairs
     if best is None:
         return
-    state.update((best, json.dumps(sorted(holders))))
+    rows = sorted(holders)
+    state.update((best, json.dumps(rows)))
     yield pd.DataFrame(
         {
-            "race_id": [key[0]] * len(holders),
-            "driver_id": [d for d, _ in sorted(holders)],
-            "lap": [lap for _, lap in sorted(holders)],
-            "milliseconds": [best] * len(holders),
+            "race_id": [key[0]] * len(rows),
+            "driver_id": [d for d, _ in rows],
+            "lap": [lap for _, lap in rows],
+            "milliseconds": [best] * len(rows),
         }
     )
 

@@ -213,6 +213,27 @@ def test_streams_survive_a_restart_and_match_the_batch_answer(spark, sf_small, w
     assert_same(got, duck(sf_small), sql)
 
 
+def test_fastest_laps_keep_ties_and_pass_over_missing_times(spark):
+    run = _fresh("fastest-ties")
+    schema = "raceId long, driverId long, lap double, position int, time string, milliseconds int"
+    big = 2**40 + 1  # ids may exceed 32 bits
+
+    def best_after(name: str, laps_in: list[tuple]) -> set[tuple]:
+        rows = [(race, driver, lap, 1, None, ms) for race, driver, lap, ms in laps_in]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{run}/feed/{name}")
+        source = live.lap_stream(spark, f"{run}/feed/*", files_per_batch=1)
+        live.upsert_sink(live.fastest_laps(source), f"{run}/sink", f"{run}/checkpoint", ["race_id"],
+                         one_row_per_key=False, new_sink=name == "a").awaitTermination()
+        return {tuple(r) for r in read_keyed_table(spark, f"{run}/sink", ["race_id"]).collect()}
+
+    first = [(big, big, 1.0, 90), (big, big, 1.0, 90), (big, 8, 2.0, None), (big, 8, 3.0, 91), (2, 7, 1.0, None), (None, 7, 1.0, 95)]
+    assert best_after("a", first) == {(big, big, 1.0, 90), (None, 7, 1.0, 95)}
+    second = [(big, 8, 4.0, 90), (big, big, 1.0, 90), (big, 8, 5.0, 99), (2, 7, 2.0, 80), (2, 7, 3.0, 80), (None, 7, 2.0, 96)]
+    tied = {(big, big, 1.0, 90), (big, 8, 4.0, 90), (2, 7, 2.0, 80), (2, 7, 3.0, 80), (None, 7, 1.0, 95)}
+    assert best_after("b", second) == tied
+    assert best_after("c", [(big, 9, 6.0, 89)]) == {row for row in tied if row[0] != big} | {(big, 9, 6.0, 89)}
+
+
 def test_lap_feed_remembers_laps_by_its_table_and_keeps_no_state(spark):
     run = _fresh("lap-feed")
     schema = "raceId long, driverId long, lap double, position int, time string, milliseconds int"
