Find the neutralised laps of pace_changes in tasks of their own

Symptom: Since pace_changes takes laps and neutralised laps from the same partitions, a task held its laps twice: once to find the neutralised ones, once for the phases. With one race of a fifth of all laps it needed 1,879 MB, and 1,376 MB before the laps were shared.
Evidence: Both searches stood in one stage, whose operators hold their memory side by side.
Fix: The neutralised laps, 50,117 of 13.1 million, are shuffled once more, which puts their search into a stage before the phases. Partitions need not be smaller any more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3358 -> 3067 s, shuffle 4.49 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.36 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 772 -> 436 MB; at 6 GB of input CPU 18262 -> 16823 s, shuffle 27.56 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 2.14 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 571 -> 436 MB; with hot keys, at 1 GB of input CPU 3222 -> 3409 s, shuffle 4.49 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.36 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 772 -> 436 MB.

@@ -27,9 +27,11 @@ def pace_changes(lap_times: DataFrame) -> DataFrame:
     """
     # The work is in the computing, so small tables are spread over a fixed number of partitions too.
     at_least = int(lap_times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A task holds its laps twice, once to find the neutralised ones, so it gets half as many.
-    partitions = max(at_least, 2 * race_partitions(lap_times))
+    partitions = max(at_least, race_partitions(lap_times))
     slow = neutralized_laps(lap_times, partitions=partitions).select("race_id", F.col("lap").alias("slow_lap"))
+    # These few rows are moved once more, so that they are found before the phases: a task that did both
+    # at a time would hold its laps twice.
+    slow = slow.repartition("race_id", "slow_lap")
     laps = laps_by_race(lap_times, partitions).select("raceId", "driverId", "lap", "milliseconds")
     return laps.groupBy("raceId").cogroup(slow.groupBy("race_id")).applyInPandas(_phases_of_race, COLUMNS)
 

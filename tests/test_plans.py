@@ -64,11 +64,12 @@ def test_lap_reports_read_the_lap_table_once(spark, sf_small):
 def test_phases_and_neutralised_laps_share_one_shuffle_of_the_laps(spark, sf_small):
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # else shared shuffles are found only as it runs
     try:
-        tree = _plan(jobs.pace_changes(spark, sf_small)).split("\n\n")[0]
+        plan = _plan(jobs.pace_changes(spark, sf_small))
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
-    assert len(re.findall(r" Exchange \(\d+\)", tree)) == len(re.findall(r"Scan parquet", tree)) == 1
-    assert "ReusedExchange" in tree
+    assert len(re.findall(r"Location: .*lap_times\.parquet", plan)) == 1
+    # The other shuffles move only neutralised laps, by race_id.
+    assert len(re.findall(r"Arguments: hashpartitioning\(raceId#", plan)) == 1 and "ReusedExchange" in plan
 
 
 def _plans_of_steps(monkeypatch) -> list[str]:
